@@ -62,7 +62,8 @@ def _scored(joined: DataFrame, cut: tuple[int, int] | None) -> DataFrame:
 
 def prefix_join(signatures: DataFrame, unit: Sequence[str], order: Column,
                 block: Sequence[str] = (), cut: tuple[int, int] = SCORE_CUT,
-                gate: tuple[int, int] = GATE) -> DataFrame:
+                gate: tuple[int, int] = GATE, carry: Sequence[str] = (),
+                touching: str | None = None) -> DataFrame:
     """Unordered pairs (A, B) of distinct units with Jaccard above ``cut``.
 
     ``signatures`` has the ``unit`` and ``block`` columns and ``onsets``.
@@ -71,9 +72,13 @@ def prefix_join(signatures: DataFrame, unit: Sequence[str], order: Column,
     block and pass the undirected size gate. Output: the id columns with
     suffixes ``_a`` and ``_b``, ``n_a, n_b, shared, union_size, score``.
     ``cut=(0, 1)`` keeps every pair sharing at least one onset.
+
+    ``carry`` names columns that depend on the unit only and are kept along;
+    with ``touching`` (a boolean among them) only pairs in which at least one
+    side has it set are produced.
     """
     num, den = cut
-    ids = list(dict.fromkeys(list(unit) + list(block)))
+    ids = list(dict.fromkeys(list(unit) + list(block) + list(carry)))
     tokens = signatures.select(*ids, F.explode("onsets").alias("bucket"))
     freq = tokens.groupBy("bucket").agg(F.count("*").alias("freq"))
     ranked = (tokens.join(freq, "bucket")
@@ -95,9 +100,12 @@ def prefix_join(signatures: DataFrame, unit: Sequence[str], order: Column,
         gate_holds(a["n_a"], b["n_b"], gate),
         F.element_at(F.array_intersect(a["_prefix_a"], b["_prefix_b"]), 1) == a["_tok_a"],
     ]
+    if touching is not None:
+        cond.append(a[f"{touching}_a"] | b[f"{touching}_b"])
     joined = a.join(b, cond, "inner")
     scored = _scored(joined, cut)
-    return scored.select(*[f"{c}_a" for c in ids], *[f"{c}_b" for c in unit if c not in block],
+    keys = list(dict.fromkeys(list(unit) + list(block)))
+    return scored.select(*[f"{c}_a" for c in keys], *[f"{c}_b" for c in unit if c not in block],
                          "n_a", "n_b", "shared", "union_size", "score")
 
 
