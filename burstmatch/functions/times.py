@@ -1,9 +1,11 @@
 """Wall-clock time expressions, free of any session time zone.
 
 Alarm times are wall-clock text without a zone. They are parsed to
-``timestamp_ntz`` and all arithmetic goes through ``timestampdiff`` /
-``timestampadd`` on ``timestamp_ntz``, which Spark evaluates without zone or
-daylight-saving shifts.
+``timestamp_ntz``. Differences are computed from the wall-clock fields (the
+day number, hour, minute and second with its fraction) and shifts with
+``timestampadd``; both ignore the session time zone. ``timestampdiff`` is
+avoided on purpose: it converts through the session zone, so a daylight-saving
+change would move buckets.
 """
 
 from __future__ import annotations
@@ -37,9 +39,19 @@ def parse_event_time(c: str | Column) -> Column:
     return F.when(t.rlike(VALID_TIME_PATTERN), t.try_cast("timestamp_ntz"))
 
 
+def wall_clock_micros(ts: str | Column) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to ``ts`` on the wall clock."""
+    t = _col(ts)
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = F.date_part(F.lit("SECOND"), t)
+    return (days * F.lit(86_400_000_000) + F.hour(t).cast("long") * F.lit(3_600_000_000)
+            + F.minute(t).cast("long") * F.lit(60_000_000)
+            + (seconds * F.lit(1_000_000)).cast("long"))
+
+
 def micros_between(start: str | Column, end: str | Column) -> Column:
     """Whole microseconds from ``start`` to ``end`` (both ``timestamp_ntz``)."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+    return wall_clock_micros(end) - wall_clock_micros(start)
 
 
 def floor_div(num: str | Column, den: int) -> Column:
