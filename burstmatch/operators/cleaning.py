@@ -32,11 +32,21 @@ def exclusion_reason(excluded_classes: Sequence[str] = EXCLUDED_CLASSES) -> Colu
     )
 
 
+def kept_by_cleaning(excluded_classes: Sequence[str] = EXCLUDED_CLASSES) -> Column:
+    """The cleaning predicate as a plain conjunction, so that the null checks
+    and the class test reach the Parquet scan as pushed filters."""
+    return (F.col("int_id").isNotNull() & F.col("object_class").isNotNull()
+            & F.col("event_time").isNotNull()
+            & ~F.col("int_id").contains("E")
+            & ~F.col("object_class").isin(list(excluded_classes))
+            & parse_event_time("event_time").isNotNull())
+
+
 def clean_alarms(alarms: DataFrame,
                  excluded_classes: Sequence[str] = EXCLUDED_CLASSES) -> DataFrame:
     """Rows with a key and a valid time, no scientific-notation id and no
     excluded class; all columns unchanged, repeated rows kept."""
-    return alarms.where(exclusion_reason(excluded_classes).isNull())
+    return alarms.where(kept_by_cleaning(excluded_classes))
 
 
 def rejected_alarm_rows(alarms: DataFrame,
