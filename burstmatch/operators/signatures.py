@@ -45,12 +45,16 @@ def bucket_flags(cleaned: DataFrame, unit: Sequence[str] = ELEMENT,
                  origin: str = ORIGIN, width_minutes: int = BUCKET_MINUTES) -> DataFrame:
     """``unit..., bucket, onset``: one row per active bucket of each unit."""
     unit = list(unit)
-    b = bucket_index(parse_event_time("event_time"), origin, width_minutes)
+    # The bucket is projected once, then referenced by both marks: inlining
+    # the parse twice into the generator makes its generated code too large
+    # for whole-stage codegen.
+    bucketed = cleaned.select(
+        *unit, bucket_index(parse_event_time("event_time"), origin, width_minutes).alias("_b"))
     marks = F.explode(F.array(
-        F.struct(b.alias("bucket"), F.lit(1).alias("mark")),
-        F.struct((b + 1).alias("bucket"), F.lit(2).alias("mark")),
+        F.struct(F.col("_b").alias("bucket"), F.lit(1).alias("mark")),
+        F.struct((F.col("_b") + 1).alias("bucket"), F.lit(2).alias("mark")),
     )).alias("m")
-    exploded = cleaned.select(*unit, marks).select(*unit, "m.bucket", "m.mark")
+    exploded = bucketed.select(*unit, marks).select(*unit, "m.bucket", "m.mark")
     combined = exploded.groupBy(*unit, "bucket").agg(F.bit_or("mark").alias("mark"))
     return (combined.where((F.col("mark") % 2) == 1)
             .select(*unit, "bucket", (F.col("mark") == 1).alias("onset")))
