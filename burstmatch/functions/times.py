@@ -10,6 +10,8 @@ change would move buckets.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,9 +25,13 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space removed around an alarm time: space, tab, LF, VT, FF, CR.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def strip_space(c: str | Column) -> Column:
     """Removes leading and trailing white space of any kind."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def parse_event_time(c: str | Column) -> Column:
@@ -61,11 +67,24 @@ def floor_div(num: str | Column, den: int) -> Column:
     return F.call_function("div", n - F.pmod(n, d), d)
 
 
+def wall_clock_minutes(ts: str | Column) -> Column:
+    """Whole minutes from 1970-01-01 00:00 to ``ts`` on the wall clock."""
+    t = _col(ts)
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long")
+    return days * F.lit(1440) + F.hour(t).cast("long") * F.lit(60) + F.minute(t).cast("long")
+
+
 def bucket_index(ts: str | Column, origin: str, width_minutes: int) -> Column:
     """Index of the tumbling bucket of ``ts``: floor((ts - origin) / width).
 
     Negative before the origin; real elapsed days across month and year ends.
+    When the origin falls on a whole minute, seconds cannot move a bucket
+    border, so whole minutes are compared (three field extractions per row).
     """
+    start = dt.datetime.fromisoformat(origin)
+    if start.second == 0 and start.microsecond == 0:
+        base = int((start - dt.datetime(1970, 1, 1)).total_seconds() // 60)
+        return floor_div(wall_clock_minutes(ts) - F.lit(base).cast("long"), int(width_minutes))
     width = int(width_minutes) * 60 * 1_000_000
     return floor_div(micros_between(F.lit(origin).cast("timestamp_ntz"), ts), width)
 
