@@ -42,14 +42,19 @@ def bucket_alarms(cleaned: DataFrame, origin: str = ORIGIN,
 
 
 def bucket_flags(cleaned: DataFrame, unit: Sequence[str] = ELEMENT,
-                 origin: str = ORIGIN, width_minutes: int = BUCKET_MINUTES) -> DataFrame:
-    """``unit..., bucket, onset``: one row per active bucket of each unit."""
+                 origin: str = ORIGIN, width_minutes: int = BUCKET_MINUTES,
+                 bucket: str | None = None) -> DataFrame:
+    """``unit..., bucket, onset``: one row per active bucket of each unit.
+
+    ``bucket`` names a column that already holds the bucket index; by
+    default it is computed from ``event_time``.
+    """
     unit = list(unit)
     # The bucket is projected once, then referenced by both marks: inlining
     # the parse twice into the generator makes its generated code too large
     # for whole-stage codegen.
-    bucketed = cleaned.select(
-        *unit, bucket_index(parse_event_time("event_time"), origin, width_minutes).alias("_b"))
+    b = F.col(bucket) if bucket else bucket_index(parse_event_time("event_time"), origin, width_minutes)
+    bucketed = cleaned.select(*unit, b.alias("_b"))
     marks = F.explode(F.array(
         F.struct(F.col("_b").alias("bucket"), F.lit(1).alias("mark")),
         F.struct((F.col("_b") + 1).alias("bucket"), F.lit(2).alias("mark")),

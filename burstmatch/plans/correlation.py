@@ -108,9 +108,10 @@ def windowed_correlated_pairs(alarms: DataFrame, window_buckets: int = 2160,
     """
     cleaned = clean_alarms(alarms)
     b = bucket_index(parse_event_time("event_time"), origin, width_minutes)
-    windowed = cleaned.withColumn("window_index", floor_div(b, window_buckets))
+    windowed = (cleaned.select(*ELEMENT, b.alias("_bucket"))
+                .withColumn("window_index", floor_div(F.col("_bucket"), window_buckets)))
     unit = ELEMENT + ["window_index"]
-    sig = unit_signatures(windowed, unit, low, high, origin=origin, width_minutes=width_minutes)
+    sig = unit_signatures(windowed, unit, low, high, bucket="_bucket")
     pairs = prefix_join(sig, unit, element_order(), block=["window_index"], cut=cut)
     return pairs.select(F.col("window_index_a").alias("window_index"),
                         *_element_keys(pairs), "score")
