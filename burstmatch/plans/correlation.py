@@ -65,7 +65,14 @@ def correlated_pairs(alarms: DataFrame, cut: tuple[int, int] = SCORE_CUT,
     """
     sig = element_signatures(clean_alarms(alarms), low, high,
                              origin=origin, width_minutes=width_minutes)
-    pairs = global_pairs(sig, cut, gate)
+    return pairs_of_signatures(sig, cut, gate)
+
+
+def pairs_of_signatures(signatures: DataFrame, cut: tuple[int, int] = SCORE_CUT,
+                        gate: tuple[int, int] = GATE) -> DataFrame:
+    """``key_a, key_b, score`` from element signatures that are already at
+    hand, for example a materialized signature table."""
+    pairs = global_pairs(signatures, cut, gate)
     return pairs.select(*_element_keys(pairs), "score")
 
 
