@@ -27,6 +27,7 @@ from burstmatch.operators.signatures import ELEMENT, element_signatures, unit_si
 from burstmatch.operators.similarity import (
     GATE,
     directed_pairs,
+    gate_holds,
     prefix_join,
     size_band_join,
 )
@@ -143,6 +144,31 @@ def _class_pairs(rows: DataFrame, low: int, high: int, directed: bool, **time_ar
     return pairs.withColumnsRenamed({"eqp_id_a": "eqp_id", "eqp_object_class_a": "eqp_object_class"})
 
 
+def equipment_pair_load(alarms: DataFrame, low: int = BAND_LOW, high: int = BAND_HIGH,
+                        gate: tuple[int, int] = GATE, **time_args) -> DataFrame:
+    """``eqp_id, eqp_object_class, in_band_units, candidate_pairs``: how much
+    work each equipment puts on the blocked join of the class report.
+
+    ``candidate_pairs`` is the number of unordered gated pairs of in-band
+    units on the equipment, counted from a histogram of onset counts per
+    equipment (at most ``high - low + 1`` sizes), so no pair is enumerated:
+    ``c1 * c2`` for two admissible sizes and ``c * (c - 1) / 2`` within one.
+    """
+    sig = unit_signatures(equipment_class_rows(alarms), EQUIPMENT_UNIT, low, high, **time_args)
+    hist = sig.groupBy(*EQUIPMENT_BLOCK, "n_onsets").agg(F.count("*").alias("c"))
+    a = hist.select(*EQUIPMENT_BLOCK, F.col("n_onsets").alias("n1"), F.col("c").alias("c1"))
+    b = hist.select(*[F.col(c).alias(f"{c}_b") for c in EQUIPMENT_BLOCK],
+                    F.col("n_onsets").alias("n2"), F.col("c").alias("c2"))
+    cond = [a[c] == b[f"{c}_b"] for c in EQUIPMENT_BLOCK] + [a["n1"] <= b["n2"]]
+    joined = a.join(b, cond).where(gate_holds(F.col("n1"), F.col("n2"), gate))
+    pairs = F.when(F.col("n1") == F.col("n2"), F.col("c1") * (F.col("c1") - 1) / 2) \
+        .otherwise(F.col("c1") * F.col("c2"))
+    load = joined.groupBy(*EQUIPMENT_BLOCK).agg(F.sum(pairs).cast("long").alias("candidate_pairs"))
+    units = hist.groupBy(*EQUIPMENT_BLOCK).agg(F.sum("c").cast("long").alias("in_band_units"))
+    return units.join(load, EQUIPMENT_BLOCK, "left").fillna(0, ["candidate_pairs"]).select(
+        *EQUIPMENT_BLOCK, "in_band_units", "candidate_pairs")
+
+
 def equipment_pair_scores(alarms: DataFrame, low: int = BAND_LOW, high: int = BAND_HIGH,
                           **time_args) -> DataFrame:
     """Directed scores of in-band class 706/10011 elements within each

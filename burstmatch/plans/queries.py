@@ -468,6 +468,32 @@ SELECT eqp_id, eqp_object_class,
 FROM units GROUP BY eqp_id, eqp_object_class"""
 
 
+EQUIPMENT_PAIR_LOAD_SQL = f"""
+WITH {cleaned_cte().strip()},
+rows AS (
+  SELECT *, {BUCKET.format(ts='ts')} AS bucket FROM cleaned
+  WHERE length(event_time) = 19 AND object_class IN ('706', '10011')
+    AND eqp_id IS NOT NULL AND eqp_object_class IS NOT NULL
+),
+{signature_ctes('rows', ['eqp_id', 'eqp_object_class', 'int_id', 'object_class']).strip()},
+cand AS (
+  SELECT a.eqp_id, a.eqp_object_class, count(*) AS candidate_pairs
+  FROM sig a JOIN sig b ON a.eqp_id = b.eqp_id AND a.eqp_object_class = b.eqp_object_class
+   AND row(a.int_id, a.object_class) < row(b.int_id, b.object_class)
+   AND 5 * abs(a.n - b.n) < greatest(a.n, b.n)
+  GROUP BY ALL
+)
+SELECT s.eqp_id, s.eqp_object_class, count(*) AS in_band_units,
+       CAST(coalesce(max(c.candidate_pairs), 0) AS BIGINT) AS candidate_pairs
+FROM sig s LEFT JOIN cand c USING (eqp_id, eqp_object_class)
+GROUP BY s.eqp_id, s.eqp_object_class"""
+
+
+def equipment_pair_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Per equipment: in-band units and gated candidate pairs of the class report."""
+    return correlation.equipment_pair_load(read_alarms(spark, folder))
+
+
 def equipment_members(spark: SparkSession, folder: str) -> DataFrame:
     """Element bucket series grouped under their equipment."""
     rows = correlation.equipment_class_rows(read_alarms(spark, folder))

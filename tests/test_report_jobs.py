@@ -59,3 +59,11 @@ def test_same_equipment_report_keeps_the_empty_equipment_id(spark, workdir):
     back = written.read(spark).collect()
     assert sorted((r.eqp_id, r.int_id_a, r.int_id_b) for r in back) == [("", "1", "2"), ("", "2", "1")]
     assert stage_counts_file(workdir + "/s") == {"raw_rows": 24, "cleaned_rows": 24}
+
+
+def test_pair_load_counts_the_class_report_pairs(spark, sf_medium):
+    from pyspark.sql import functions as F
+    alarms = read_alarms(spark, sf_medium)
+    load = correlation.equipment_pair_load(alarms)
+    total = load.agg(F.sum("candidate_pairs")).first()[0]
+    assert total == correlation.equipment_class_report(alarms).count() > 0
