@@ -125,6 +125,21 @@ def windowed_correlated_pairs(alarms: DataFrame, window_buckets: int = 2160,
                         *_element_keys(pairs), "score")
 
 
+def persistent_pairs(windowed: DataFrame, min_windows: int = 2) -> DataFrame:
+    """``key_a, key_b, n_windows, windows, min_score, max_score``: correlated
+    pairs found in at least ``min_windows`` tumbling windows.
+
+    ``windowed`` is the output of ``windowed_correlated_pairs``; a pair keeps
+    one orientation in every window, so grouping on the keys is exact. The
+    window list of a pair is bounded by the number of windows in the log.
+    """
+    grouped = windowed.groupBy("key_a", "key_b").agg(
+        F.count("*").alias("n_windows"),
+        F.array_sort(F.collect_list("window_index")).alias("windows"),
+        F.min("score").alias("min_score"), F.max("score").alias("max_score"))
+    return grouped.where(F.col("n_windows") >= min_windows)
+
+
 # -- equipment class job -------------------------------------------------------
 
 def equipment_class_rows(alarms: DataFrame, classes=REPORT_CLASSES,

@@ -168,6 +168,18 @@ def windowed_correlated_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return correlation.windowed_correlated_pairs(read_alarms(spark, folder))
 
 
+PERSISTENT_PAIRS_SQL = f"""
+SELECT key_a, key_b, count(*) AS n_windows, list(window_index ORDER BY window_index) AS windows,
+       min(score) AS min_score, max(score) AS max_score
+FROM ({WINDOWED_CORRELATED_PAIRS_SQL})
+GROUP BY key_a, key_b HAVING count(*) >= 2"""
+
+
+def persistent_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlated pairs that recur in at least two 15-day windows."""
+    return correlation.persistent_pairs(windowed_correlated_pairs(spark, folder))
+
+
 def approx_correlated_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Correlated pairs found by MinHash banding: exact scores, no false pairs,
     a bounded share of pairs missed."""
