@@ -138,6 +138,18 @@ def partner_counts(spark: SparkSession, folder: str) -> DataFrame:
     return graph.partner_counts(correlated_pairs(spark, folder))
 
 
+CORRELATION_CLUSTERS_SQL = f"""
+WITH RECURSIVE pairs AS ({CORRELATED_PAIRS_SQL}),
+edges AS (SELECT key_a AS u, key_b AS v FROM pairs UNION SELECT key_b, key_a FROM pairs),
+reach(node, other) AS (
+  SELECT u, u FROM edges
+  UNION
+  SELECT r.node, e.v FROM reach r JOIN edges e ON r.other = e.u
+),
+comp AS (SELECT node, min(other) AS cluster FROM reach GROUP BY node)
+SELECT node AS element_key, cluster, count(*) OVER (PARTITION BY cluster) AS cluster_size FROM comp"""
+
+
 def correlation_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Connected components of the correlated-pair graph."""
     return graph.correlation_clusters(correlated_pairs(spark, folder))
