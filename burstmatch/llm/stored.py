@@ -1,0 +1,18 @@
+"""Intermediate tables in the folder that all executors share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from burstmatch.session import job_folder
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet under ``spark.checkpoint.dir`` and read again.
+
+    The result is computed once, survives lost executors, and has a known size,
+    by which Spark decides whether a join may broadcast it.
+    """
+    path = job_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
