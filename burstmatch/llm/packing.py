@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import functools
 import heapq
+import string
 import zlib
 from collections.abc import Iterator, Sequence
 
@@ -25,9 +26,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Distinct words remembered by a worker, about 250 bytes each.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 1_500_000
 # Sequence numbers of one task; the task's number stands above them.
 _TASK_SHIFT = 40
+# Byte-level vocabularies write each byte as a character: printable ones as
+# they are, the others in order from 256 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_CHARACTERS = dict(zip([b for b in range(256) if b not in _PRINTABLE], range(256, 512)))
 
 
 def difference(sizes: Sequence[int], windows: int) -> tuple[np.ndarray, np.ndarray]:
@@ -84,7 +89,7 @@ class _Words(dict):
 
     def __missing__(self, word: str) -> bytes | None:
         safe = word.strip() == word or (word[0] == "\n" and word[1:].strip() == word[1:] != "")
-        ids = self.encode(word if word[:1] == "\n" else " " + word) if word and safe else None
+        ids = self.encode(word if word[0] == "\n" else " " + word) if word and safe else None
         self[word] = ids
         return ids
 
@@ -102,12 +107,23 @@ class ByteTokenizer:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.special = tuple(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
-        self.words = _Words(self.whole)
+        self.words = _Words(self.word)
 
     def whole(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return np.asarray(ids, "<u4").tobytes()
 
+    def word(self, text: str) -> bytes:
+        """The ids of a word with a space or line break in front. Letters and
+        the punctuation after them go straight to the merging."""
+        letters = text[1:].rstrip(string.punctuation)
+        if text[0] != " " or not letters.isalpha():
+            return self.whole(text)
+        parts = (" " + letters, text[1 + len(letters):])
+        merge = self.tokenizer.model.tokenize
+        return np.array([token.id for part in parts if part for token in merge(
+            part.encode().decode("latin-1").translate(_BYTE_CHARACTERS))], "<u4").tobytes()
+
     def ids(self, text: str | None) -> bytes:
         if not text:
             return b""
