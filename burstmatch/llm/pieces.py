@@ -12,9 +12,9 @@ sentencepiece library before the batch is returned.
 from __future__ import annotations
 
 import functools
-import heapq
 import re
 from collections.abc import Iterable, Iterator
+from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,24 +29,13 @@ _SEGMENT = re.compile(f"{SPACE}+[^{SPACE}\n]*|\n[^{SPACE}\n]*|[^{SPACE}\n]+")
 class _Words(dict):
     """Ids of each word as text; a word that is missing is merged on access."""
 
-    def __init__(self, merge):
-        self.merge = merge
+    def __init__(self, vocabulary: PieceVocabulary):
+        self.vocabulary = vocabulary
         self.unchecked: list[str] = []
 
     def __missing__(self, word: str) -> str:
-        ids = " ".join(map(str, self.merge(word)))
-        self[word] = ids
         self.unchecked.append(word)
-        return ids
-
-
-class _Decoded(dict):
-    def __init__(self, decode):
-        self.decode = decode
-
-    def __missing__(self, word: str) -> str:
-        text = self[word] = self.decode(word)
-        return text
+        return self.vocabulary.remember(word, self.vocabulary.merge(self.vocabulary.symbols(word)))
 
 
 class PieceVocabulary:
@@ -62,51 +51,52 @@ class PieceVocabulary:
 
         self.library = lib = SentencePieceProcessor(model_file=model_file)
         size = range(lib.get_piece_size())
-        self.pieces = [lib.id_to_piece(i) for i in size]
-        self.scores = {self.pieces[i]: lib.get_score(i) for i in size
-                       if not (lib.is_control(i) or lib.is_unknown(i) or lib.is_byte(i))}
-        self.ids = {self.pieces[i]: i for i in size if self.pieces[i] in self.scores}
+        pieces = [lib.id_to_piece(i) for i in size]
+        self.ids = {pieces[i]: i for i in size if not (lib.is_control(i) or lib.is_unknown(i) or lib.is_byte(i))}
+        # Pieces by falling score; equal scores share a rank.
+        scores = {s: rank for rank, s in enumerate(sorted({lib.get_score(i) for i in self.ids.values()}, reverse=True))}
+        self.ranks = {piece: scores[lib.get_score(i)] for piece, i in self.ids.items()}
         self.byte_ids = [lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.byte_of = {i: b for b, i in enumerate(self.byte_ids)}
+        self.plain = [p.replace(SPACE, " ").encode() if p in self.ids else b"" for p in pieces]
+        for byte, i in enumerate(self.byte_ids):
+            self.plain[i] = bytes([byte])
         self.end_id = lib.eos_id()
-        if any(SPACE in p.lstrip(SPACE) or "\n" in p for p in self.scores):
+        if any(SPACE in p.lstrip(SPACE) or "\n" in p for p in self.ids):
             raise ValueError(f"{model_file}: pieces reach across spaces or line breaks")
         if not all(map(lib.is_byte, self.byte_ids)):
             raise ValueError(f"{model_file}: the vocabulary has no byte fallback")
-        self.words = _Words(lambda word: self.merge(self._symbols(word)))
-        self.decoded = _Decoded(lambda word: self.decode(map(int, self.words[word].split())))
+        self.words = _Words(self)
+        self.decoded: dict[str, str] = {}
 
     @staticmethod
-    def _symbols(word: str) -> str:
-        return word if word[:1] in ("\n", SPACE) else SPACE + word
+    def symbols(word: str) -> str:
+        return word if word[0] in ("\n", SPACE) else SPACE + word
 
     def merge(self, text: str) -> list[int]:
         """The ids of one segment, by the agenda of adjacent pairs."""
-        parts: list[str] = list(text)
-        after = list(range(1, len(parts) + 1))
-        before = list(range(-1, len(parts) - 1))
-        agenda: list[tuple[float, int, int, str]] = []
-
-        def propose(left: int, right: int) -> None:
-            if left >= 0 and right < len(parts):
-                pair = parts[left] + parts[right]
-                if pair in self.scores:
-                    heapq.heappush(agenda, (-self.scores[pair], left, right, pair))
-
-        for i in range(len(parts) - 1):
-            propose(i, i + 1)
+        ranks, parts, end = self.ranks, list(text), len(text)
+        after = list(range(1, end + 1))
+        before = list(range(-1, end - 1))
+        # An entry is the rank of the merged piece, then the position of its left part.
+        agenda = [ranks[pair] << 32 | i for i, pair in enumerate(map(str.__add__, parts, parts[1:])) if pair in ranks]
+        heapify(agenda)
         while agenda:
-            _, left, right, pair = heapq.heappop(agenda)
-            # An entry is stale once either part has been merged elsewhere.
-            if not parts[left] or not parts[right] or parts[left] + parts[right] != pair \
-                    or after[left] != right:
+            entry = heappop(agenda)
+            left = entry & 0xFFFFFFFF
+            right = after[left]
+            if right == end or not parts[left]:
+                continue
+            pair = parts[left] + parts[right]
+            if ranks.get(pair) != entry >> 32:  # a part has been merged elsewhere since
                 continue
             parts[left], parts[right] = pair, ""
-            after[left] = after[right]
-            if after[right] < len(parts):
-                before[after[right]] = left
-            propose(before[left], left)
-            propose(left, after[left])
+            after[left] = right = after[right]
+            if right < end:
+                before[right] = left
+                if (rank := ranks.get(pair + parts[right])) is not None:
+                    heappush(agenda, rank << 32 | left)
+            if (earlier := before[left]) >= 0 and (rank := ranks.get(parts[earlier] + pair)) is not None:
+                heappush(agenda, rank << 32 | earlier)
         out: list[int] = []
         for part in filter(None, parts):
             known = self.ids.get(part)
@@ -115,13 +105,12 @@ class PieceVocabulary:
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of ``ids``, with the leading space of the first word."""
-        out = bytearray()
-        for i in ids:
-            if i in self.byte_of:
-                out.append(self.byte_of[i])
-            elif self.pieces[i] in self.ids:
-                out += self.pieces[i].replace(SPACE, " ").encode()
-        return out.decode(errors="replace")
+        return b"".join(map(self.plain.__getitem__, ids)).decode(errors="replace")
+
+    def remember(self, word: str, ids: list[int]) -> str:
+        self.decoded[word] = self.decode(ids)
+        known = self.words[word] = " ".join(map(str, ids))
+        return known
 
     def cut(self, text: str) -> list[str]:
         """The keys of the words of ``text``, none for an empty text."""
@@ -140,13 +129,11 @@ class PieceVocabulary:
         new, self.words.unchecked = self.words.unchecked, []
         # The library puts a space in front of a text. A line break in front of
         # each word keeps it apart; the ids of both are left out again.
-        texts = ["\n" + self._symbols(w).replace(SPACE, " ") for w in new]
+        texts = ["\n" + self.symbols(w).replace(SPACE, " ") for w in new]
         differing = 0
         for word, ids in zip(new, self.library.encode(texts, num_threads=1)):
-            known = " ".join(map(str, ids[2:]))
-            if known != self.words[word]:
-                self.words[word] = known
-                self.decoded.pop(word, None)
+            if " ".join(map(str, ids[2:])) != self.words[word]:
+                self.remember(word, ids[2:])
                 differing += 1
         return differing
 
