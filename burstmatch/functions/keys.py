@@ -23,7 +23,7 @@ def rank_order(key: str | Column, *tie_breaks: str | Column) -> Column:
     """
     k = F.col(key) if isinstance(key, str) else key
     digits = F.regexp_replace(k, "_", "")
-    numeric = digits.rlike("^[0-9]+$")
+    numeric = digits.rlike(r"^[0-9]+\z")
     stripped = F.regexp_replace(digits, "^0+", "")
     return F.struct(
         numeric.alias("numeric"),

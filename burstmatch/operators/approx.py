@@ -45,7 +45,7 @@ def band_keys(onsets: str, bands: int, rows: int, seed: int = 17) -> Column:
 
 def approx_pair_join(signatures: DataFrame, unit: Sequence[str], order: Column,
                      cut: tuple[int, int] = SCORE_CUT, gate: tuple[int, int] = GATE,
-                     bands: int = 14, rows: int = 2, seed: int = 17) -> DataFrame:
+                     bands: int = 24, rows: int = 2, seed: int = 17) -> DataFrame:
     """Unordered pairs as in ``prefix_join``, found by MinHash banding.
 
     Each candidate is emitted at its first colliding band only, so no

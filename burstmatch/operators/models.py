@@ -22,19 +22,31 @@ FEATURES = ["today", "last_3d", "last_7d", "rate_so_far", "days_since_onset"]
 
 def daily_onsets(cleaned: DataFrame, **time_args) -> DataFrame:
     """``int_id, object_class, day, onsets``: onset counts per element and
-    day (day 0 starts at the bucket origin), zero days included between the
-    first and the last day of the log."""
-    flags = bucket_flags(cleaned, ELEMENT, **time_args).where("onset")
-    per_day = (flags.withColumn("day", floor_div(F.col("bucket"), BUCKETS_PER_DAY))
-               .groupBy(*ELEMENT, "day").agg(F.count("*").alias("onsets")))
-    hi = per_day.agg(F.max("day")).first()[0]
-    if hi is None:
+    day (day 0 starts at the bucket origin), zero days included: from
+    the element's first day on, every day on which any element has an onset. A
+    single odd date in the log therefore adds one day, not all up to it."""
+    per_day = onsets_per_day(cleaned, **time_args)
+    days = active_days(per_day)
+    if not days:
         return per_day
     firsts = per_day.groupBy(*ELEMENT).agg(F.min("day").alias("first_day"))
-    grid = firsts.select(*ELEMENT, F.explode(F.sequence("first_day", F.lit(hi))).alias("day"))
+    grid = firsts.select(*ELEMENT, F.explode(F.filter(
+        F.array(*map(F.lit, days)), lambda d: d >= F.col("first_day"))).alias("day"))
     return grid.join(per_day, [*ELEMENT, "day"], "left").fillna(0, ["onsets"])
 
 
+def active_days(per_day: DataFrame) -> list[int]:
+    """The days with onsets, in order: a few hundred for a year of alarms."""
+    return sorted(r["day"] for r in per_day.select("day").distinct().collect())
+
+
+def onsets_per_day(cleaned: DataFrame, **time_args) -> DataFrame:
+    """``int_id, object_class, day, onsets`` for days with onsets only."""
+    flags = bucket_flags(cleaned, ELEMENT, **time_args).where("onset")
+    return (flags.withColumn("day", floor_div(F.col("bucket"), BUCKETS_PER_DAY))
+               .groupBy(*ELEMENT, "day").agg(F.count("*").alias("onsets")))
+
+
 def forecast_features(daily: DataFrame) -> DataFrame:
     """Per element and day: features from that day and before, and the label
     ``burst_next`` (an onset on the following day; NULL for the last day)."""
@@ -86,22 +98,20 @@ def onset_forecast(cleaned: DataFrame, holdout_days: int = 3, **time_args):
 
 
 def signature_clusters(cleaned: DataFrame, k: int = 8, seed: int = 7,
-                       min_onsets: int = 2, **time_args) -> DataFrame:
+                       **time_args) -> DataFrame:
     """Clusters elements by when their bursts start.
 
-    Each element with at least ``min_onsets`` onsets becomes a vector of its
-    onset counts per day of the log; k-means with cosine distance groups
+    Each element with an onset becomes a vector of its onset counts, one for
+    each day on which any element has an onset; k-means with cosine distance groups
     elements whose bursts fall on the same days, including families whose
     pairwise Jaccard stays under any cut. Returns ``element_key, int_id,
     object_class, n_onsets, cluster``.
     """
-    daily = daily_onsets(cleaned, **time_args)
-    lo, hi = daily.agg(F.min("day"), F.max("day")).first()
+    daily = onsets_per_day(cleaned, **time_args)
     per_elem = daily.groupBy(*ELEMENT).agg(
         F.map_from_entries(F.collect_list(F.struct("day", "onsets"))).alias("m"),
         F.sum("onsets").alias("n_onsets"))
-    per_elem = per_elem.where(F.col("n_onsets") >= min_onsets)
-    vec = F.transform(F.sequence(F.lit(lo), F.lit(hi)),
+    vec = F.transform(F.array(*map(F.lit, active_days(daily))),
                       lambda d: F.coalesce(F.col("m")[d], F.lit(0)).cast("double"))
     data = per_elem.select(*ELEMENT, F.col("n_onsets").cast("long").alias("n_onsets"),
                            array_to_vector(vec).alias("features"))

@@ -4,9 +4,9 @@ Two join strategies, both plain DataFrame equi-joins (never a cartesian
 product or nested-loop join):
 
 ``prefix_join`` -- for a score cut t > 0 (the correlated pairs). A pair with
-Jaccard above t shares more than ``t * n`` onsets, so under any global token
-order the first ``n - floor(t * n)`` onsets of the two signatures (their
-prefixes) share a bucket. Tokens are ordered rarest first, so alarm-storm
+Jaccard above t shares more than ``t * (n + m) / (1 + t)`` onsets, with ``m`` the
+smallest partner that passes the size gate, so under any global token order the
+prefixes that leave fewer onsets than that out share a bucket. Tokens are ordered rarest first, so alarm-storm
 buckets sit at the end of the prefixes and rarely enter the join. Each pair is
 verified exactly once, at its first common prefix token, from the signature
 arrays carried along, so no ``distinct`` over candidates is needed.
@@ -50,6 +50,17 @@ def gate_holds(n_self: Column, n_other: Column, gate: tuple[int, int] = GATE,
     return F.lit(den) * F.abs(n_self - n_other) < F.lit(num) * base
 
 
+def _div(value: Column, by: int) -> Column:
+    return F.call_function("div", value, F.lit(by).cast("long"))
+
+
+def _oriented(pairs: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Swaps the sides of pairs whose side A has the smaller order."""
+    right = F.col("_order_a") > F.col("_order_b")
+    return pairs.select(*[F.when(right, F.col(f"{c}_{x}")).otherwise(F.col(f"{c}_{y}")).alias(f"{c}_{x}")
+                          for c in columns for x, y in (("a", "b"), ("b", "a"))])
+
+
 def _scored(joined: DataFrame, cut: tuple[int, int] | None) -> DataFrame:
     shared = F.size(F.array_intersect("onsets_a", "onsets_b")).cast("long")
     out = joined.withColumn("shared", shared).withColumn(
@@ -86,23 +97,29 @@ def prefix_join(signatures: DataFrame, unit: Sequence[str], order: Column,
               .agg(F.array_sort(F.collect_list(F.struct("freq", "bucket"))).alias("_ranked")))
     by_rank = F.transform("_ranked", lambda x: x["bucket"])
     n = F.size("_ranked").cast("long")
-    keep = n - F.call_function("div", n * F.lit(num), F.lit(den).cast("long"))
+    # Partners have at least ``smallest`` onsets, by the size gate, and so a pair
+    # above the cut shares more than ``num * (n + smallest) / (num + den)``.
+    smallest = _div(n * (gate[1] - gate[0]), gate[1]) + 1
+    keep = n - _div((n + smallest) * num, num + den)
     prepared = ranked.select(
         *ids, order.alias("_order"), n.alias("n"),
         F.array_sort(by_rank).alias("onsets"),
         F.slice(by_rank, F.lit(1), keep.cast("int")).alias("_prefix"))
     prepared = prepared.select("*", F.explode("_prefix").alias("_tok"))
-    a = _suffixed(prepared, "_a")
+    a = _suffixed(prepared if touching is None else prepared.where(touching), "_a")
     b = _suffixed(prepared, "_b")
+    later = a["_order_a"] > b["_order_b"]
+    if touching is not None:  # of two units that are both touched, one asks
+        later = later | (~b[f"{touching}_b"] & (a["_order_a"] != b["_order_b"]))
     cond = [a[f"{c}_a"] == b[f"{c}_b"] for c in block] + [
         a["_tok_a"] == b["_tok_b"],
-        a["_order_a"] > b["_order_b"],
+        later,
         gate_holds(a["n_a"], b["n_b"], gate),
         F.element_at(F.array_intersect(a["_prefix_a"], b["_prefix_b"]), 1) == a["_tok_a"],
     ]
-    if touching is not None:
-        cond.append(a[f"{touching}_a"] | b[f"{touching}_b"])
     joined = a.join(b, cond, "inner")
+    if touching is not None:
+        joined = _oriented(joined, [*ids, "n", "onsets"])
     scored = _scored(joined, cut)
     keys = list(dict.fromkeys(list(unit) + list(block)))
     return scored.select(*[f"{c}_a" for c in keys], *[f"{c}_b" for c in unit if c not in block],

@@ -53,8 +53,10 @@ def alarm_timeline(alarms: DataFrame, requests: DataFrame,
     keys = request_keys(requests)
     wanted = keys.select("element_key").distinct()
     rows = _coded(alarms).join(wanted, "element_key", "left_semi")
+    # Dealt by slot as well before grouping: a chattering element then leaves the
+    # join in many parts, and the join itself can be split where it is skewed.
     codes = (rows.select("element_key", floor_to("event_ts", seconds).alias("slot"),
-                         "standard_alarm_id")
+                         "standard_alarm_id").repartition("element_key", "slot")
              .groupBy("element_key", "slot").agg(*_codes()))
     return keys.join(codes, "element_key").select("request_id", "element_key", "slot", "codes")
 

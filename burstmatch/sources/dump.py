@@ -40,8 +40,8 @@ def parse_alarm_fields(records: DataFrame, record: str = "record",
     if keep is None:
         keep = [c for c in ("record_id",) if c in records.columns]
     fields = records.select(*keep, split_fields(record).alias("_fields"))
-    return fields.select(
-        *keep,
+    # A generator keeps later filters from repeating the split for each field.
+    return fields.select(*keep, F.inline(F.array(F.struct(
         F.size("_fields").cast("long").alias("n_fields"),
         *[F.get("_fields", FIELD_POSITIONS[c]).alias(c) for c in ALARM_FIELDS],
-    )
+    ))))

@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark import SparkConf
 
 from burstmatch.session import build_session
 
@@ -18,15 +19,21 @@ def data_root() -> str:
     return root
 
 
+def scratch_checkpoints() -> dict[str, str]:
+    """A fresh local checkpoint folder, unless Spark's defaults name one."""
+    if SparkConf().contains("spark.checkpoint.dir"):
+        return {}
+    return {"spark.checkpoint.dir": tempfile.mkdtemp(prefix="run-", dir="/tmp")}
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[*]", app="burstmatch-tests", conf={
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        **scratch_checkpoints(),
     })
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
     session.stop()
 

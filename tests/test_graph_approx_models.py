@@ -76,7 +76,7 @@ def test_forecast_beats_the_majority_class_on_held_out_days(spark):
     cleaned = clean_alarms(read_alarms(spark, os.path.join(data_root(), "sf0.1")))
     forecast, evaluation = models.onset_forecast(cleaned)
     ev = evaluation.first()
-    assert ev.n_test > 0 and ev.accuracy >= ev.base_rate - 0.01
+    assert ev.n_test > 0 and ev.accuracy >= ev.base_rate + 0.03
     assert forecast.where(~F.col("probability").between(0, 1)).count() == 0
 
 
@@ -93,6 +93,17 @@ def test_signature_clusters_group_identical_patterns(spark):
     assert by["10"] != by["20"]
 
 
+def test_one_odd_date_adds_one_day(spark):
+    from tests.helpers import alarm_rows, element_rows, even
+    rows = element_rows("1", "706", even(3, 0)) + element_rows("2", "706", [0]) + [
+        dict(int_id="1", object_class="706", event_time="1970-01-01 00:00:00")]
+    cleaned = clean_alarms(alarm_rows(spark, rows))
+    daily = {(r.int_id, r.day): r.onsets for r in models.daily_onsets(cleaned).collect()}
+    assert daily == {("1", -16377): 1, ("1", 0): 3, ("2", 0): 1}
+    clusters = models.signature_clusters(cleaned, k=2).collect()
+    assert {r.int_id: r.n_onsets for r in clusters} == {"1": 4, "2": 1}
+
+
 def test_size_band_candidates_are_the_directed_gate(spark, sf_small):
     sig = element_signatures(clean_alarms(read_alarms(spark, sf_small))).collect()
     expected = {(a.element_key, b.element_key) for a in sig for b in sig

@@ -40,3 +40,22 @@ def test_scan_reads_only_needed_columns(spark, sf_small):
     pushed = [ln for ln in text.splitlines() if ln.startswith("PushedFilters:")]
     assert pushed and all("IsNotNull(int_id)" in ln and "Not(EqualTo(object_class,150111))" in ln
                           for ln in pushed)
+
+
+@pytest.mark.parametrize("name", ["parse_alarm_fields", "correlated_pairs_from_dump", "alarm_timeline_from_dump"])
+def test_a_dump_record_is_split_once_per_scan(spark, sf_small, name):
+    text = plan_text(getattr(q, name)(spark, sf_small))
+    splits = sum("split(record" in line for line in text.splitlines() if line.startswith(("Condition", "Output", "Arg")))
+    repeated = [line for line in text.splitlines() if line.count("split(record") > 1]
+    assert not repeated and splits <= text.count("Scan parquet")
+
+
+def test_requested_alarms_are_dealt_by_slot_before_grouping(spark, sf_small):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(q.alarm_timeline(spark, sf_small))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert any("hashpartitioning(element_key" in line and "slot" in line and "REPARTITION" in line
+               for line in text.splitlines())
