@@ -106,10 +106,10 @@ def find_earlier(words: list[np.ndarray], order: np.ndarray, indexed: np.ndarray
     """For each passage, which of its windows also occur in an ``indexed``
     passage of smaller ``order``."""
     lengths = np.array([len(w) for w in words])
-    _, text = np.unique(np.concatenate(words), return_inverse=True)
+    known, text = np.unique(np.concatenate(words), return_inverse=True)
     passages = np.split(text, np.cumsum(lengths)[:-1])
     chosen = np.flatnonzero(indexed)
-    index = PassageIndex([passages[i] for i in chosen])
+    index = PassageIndex([passages[i] for i in chosen], len(known))
     order_of_suffix = order[chosen][index.passage]
     windows = lengths - WINDOW + 1
     owner = np.repeat(np.arange(len(words)), windows)

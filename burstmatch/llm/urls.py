@@ -30,8 +30,9 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, _PARTS, 2), F.lit(""))
 
 
-def _ngrams(text: Column, mark: str, width: int) -> Column:
-    letters = F.split(F.concat(F.lit("^"), text, F.lit("$")), "")
+def _ngrams(column: str, mark: str, width: int) -> Column:
+    """From a column of letters; an expression would be computed anew for each."""
+    letters = F.col(column)
     return F.transform(
         F.slice(letters, 1, F.greatest(F.size(letters) - (width - 1), F.lit(0))),
         lambda x, i: F.concat(F.lit(mark), x, *[F.get(letters, i + k) for k in range(1, width)]))
@@ -39,10 +40,12 @@ def _ngrams(text: Column, mark: str, width: int) -> Column:
 
 def _features(urls: DataFrame) -> DataFrame:
     """Adds ``features``: hashed n-grams of 3 to 5 characters of host and path."""
-    grams = urls.withColumn("ngrams", F.concat(*[
-        _ngrams(F.col(c), mark, width) for c, mark in (("host", "h"), ("path", "p")) for width in (3, 4, 5)]))
+    letters = urls.withColumns({f"{c}_letters": F.split(F.concat(F.lit("^"), c, F.lit("$")), "")
+                                for c in ("host", "path")})
+    grams = letters.withColumn("ngrams", F.concat(*[
+        _ngrams(f"{c}_letters", c[0], width) for c in ("host", "path") for width in (3, 4, 5)]))
     hashing = HashingTF(numFeatures=N_FEATURES, binary=True, inputCol="ngrams", outputCol="features")
-    return hashing.transform(grams).drop("ngrams")
+    return hashing.transform(grams).drop("ngrams", "host_letters", "path_letters")
 
 
 def train_url_model(labelled: DataFrame) -> LogisticRegressionModel:

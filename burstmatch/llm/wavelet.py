@@ -23,14 +23,15 @@ class _Bits:
 
 
 class PassageIndex:
-    """The FM-index of a list of passages, each an array of word numbers.
+    """The FM-index of a list of passages, each an array of word numbers below
+    ``n_words``; patterns may have words that no passage has.
 
     The Burrows-Wheeler transform of the passages lies in a wavelet tree of
     packed bit vectors, one for each bit of a word number. ``passage[i]`` tells
     where the suffix of rank ``i`` belongs.
     """
 
-    def __init__(self, passages: list[np.ndarray]):
+    def __init__(self, passages: list[np.ndarray], n_words: int):
         # Separators are numbered apart, which makes all suffixes distinct.
         n = len(passages)
         lengths = np.array([len(p) for p in passages])
@@ -40,7 +41,7 @@ class PassageIndex:
         order[rank] = np.arange(len(text))
         self.passage = np.repeat(np.arange(n), lengths + 1)[order]
         self.first_word, self.size = n, len(text)
-        symbols = int(text.max()) + 1
+        symbols = n + n_words
         smaller = np.concatenate(([0], np.cumsum(np.bincount(text, minlength=symbols))[:-1]))
         current = text[order - 1]
         self.levels: list[tuple[int, _Bits]] = []
