@@ -28,7 +28,7 @@ SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 16, 2
 # Nodes and bytes of text that one task compares at once.
 BLOCK_NODES, BLOCK_BYTES = 4000, 32 << 20
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS = 250_000
 
 _rng = np.random.default_rng(7)
 _MIX = _rng.integers(1, 1 << 63, SHINGLE_WORDS + 1, np.uint64) | np.uint64(1)
