@@ -150,8 +150,13 @@ def equipment_class_rows(alarms: DataFrame, classes=REPORT_CLASSES,
     return rows.where(F.col("eqp_id").isNotNull() & F.col("eqp_object_class").isNotNull())
 
 
-def _class_pairs(rows: DataFrame, low: int, high: int, directed: bool, **time_args) -> DataFrame:
-    sig = unit_signatures(rows, EQUIPMENT_UNIT, low, high, **time_args)
+def equipment_class_signatures(alarms: DataFrame, low: int = BAND_LOW, high: int = BAND_HIGH,
+                               **time_args) -> DataFrame:
+    """Signatures of the in-band class 706/10011 elements of each equipment."""
+    return unit_signatures(equipment_class_rows(alarms), EQUIPMENT_UNIT, low, high, **time_args)
+
+
+def _class_pairs(sig: DataFrame, low: int, high: int, directed: bool) -> DataFrame:
     order = F.struct(display_key("int_id", "object_class").alias("k"),
                      F.col("int_id"), F.col("object_class"))
     pairs = size_band_join(sig, EQUIPMENT_UNIT, order, block=EQUIPMENT_BLOCK,
@@ -169,7 +174,7 @@ def equipment_pair_load(alarms: DataFrame, low: int = BAND_LOW, high: int = BAND
     equipment (at most ``high - low + 1`` sizes), so no pair is enumerated:
     ``c1 * c2`` for two admissible sizes and ``c * (c - 1) / 2`` within one.
     """
-    sig = unit_signatures(equipment_class_rows(alarms), EQUIPMENT_UNIT, low, high, **time_args)
+    sig = equipment_class_signatures(alarms, low, high, **time_args)
     hist = sig.groupBy(*EQUIPMENT_BLOCK, "n_onsets").agg(F.count("*").alias("c"))
     a = hist.select(*EQUIPMENT_BLOCK, F.col("n_onsets").alias("n1"), F.col("c").alias("c1"))
     b = hist.select(*[F.col(c).alias(f"{c}_b") for c in EQUIPMENT_BLOCK],
@@ -188,7 +193,7 @@ def equipment_pair_scores(alarms: DataFrame, low: int = BAND_LOW, high: int = BA
                           **time_args) -> DataFrame:
     """Directed scores of in-band class 706/10011 elements within each
     equipment, with no score cut."""
-    pairs = _class_pairs(equipment_class_rows(alarms), low, high, True, **time_args)
+    pairs = _class_pairs(equipment_class_signatures(alarms, low, high, **time_args), low, high, True)
     return pairs.select("eqp_id", "eqp_object_class", *_element_keys(pairs), "score")
 
 
@@ -202,23 +207,18 @@ def unordered_pairs(directed: DataFrame) -> DataFrame:
     return merged.dropDuplicates(["eqp_id", "eqp_object_class", "key_a", "key_b"])
 
 
-def equipment_class_pairs(alarms: DataFrame, low: int = BAND_LOW, high: int = BAND_HIGH,
-                          **time_args) -> DataFrame:
-    """Unordered equipment class pairs with both units' classes."""
-    return _class_pairs(equipment_class_rows(alarms), low, high, False, **time_args)
-
-
 def equipment_class_report(alarms: DataFrame, low: int = BAND_LOW, high: int = BAND_HIGH,
                            **time_args) -> DataFrame:
     """``label, eqp_id, eqp_object_class, key_a, key_b, score``.
 
     Every size-gated pair of in-band units on one equipment, zero scores
     kept, ``key_a < key_b`` as text, labelled by the equipment key and the
-    classes present in its pairs.
+    classes present in its pairs. The labels come from the signatures, so the
+    pairs are joined once.
     """
-    pairs = equipment_class_pairs(alarms, low, high, **time_args)
-    labels = equipment_class_label(pairs)
-    out = pairs.join(labels, EQUIPMENT_BLOCK, "inner")
+    sig = equipment_class_signatures(alarms, low, high, **time_args)
+    pairs = _class_pairs(sig, low, high, False)
+    out = pairs.join(equipment_class_label(sig), EQUIPMENT_BLOCK, "inner")
     return out.select("label", "eqp_id", "eqp_object_class", *_element_keys(out), "score")
 
 

@@ -470,8 +470,8 @@ SELECT DISTINCT eqp_id, eqp_object_class, label FROM ({EQUIPMENT_CLASS_REPORT_SQ
 
 def equipment_class_label(spark: SparkSession, folder: str) -> DataFrame:
     """The class label of every equipment with pairs."""
-    pairs = correlation.equipment_class_pairs(read_alarms(spark, folder))
-    return reports.equipment_class_label(pairs)
+    signatures = correlation.equipment_class_signatures(read_alarms(spark, folder))
+    return reports.equipment_class_label(signatures)
 
 
 EQUIPMENT_MEMBERS_SQL = f"""

@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import pytest
 
+from burstmatch.plans import correlation
 from burstmatch.plans import queries as q
+from burstmatch.sources import read_alarms
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
              "ArrowEvalPython", "FlatMapGroupsInPandas")
@@ -59,3 +61,8 @@ def test_requested_alarms_are_dealt_by_slot_before_grouping(spark, sf_small):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert any("hashpartitioning(element_key" in line and "slot" in line and "REPARTITION" in line
                for line in text.splitlines())
+
+
+def test_class_report_joins_its_pairs_once(spark, sf_small):
+    text = plan_text(correlation.equipment_class_report(read_alarms(spark, sf_small)))
+    assert sum(line.startswith("Left keys") and "_partner_n_a" in line for line in text.splitlines()) == 1
