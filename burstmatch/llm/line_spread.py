@@ -59,8 +59,10 @@ def remove_spread_lines(docs: DataFrame, min_sites: int = 8, max_share: float =
         docs.select(F.col(key).alias("of"), F.explode(_line_hashes(F.col(text))).alias("line"))
         .join(spread, "line", "left_semi").groupBy("of").agg(F.collect_set("line").alias("spread")),
         "lines-to-remove")
-    # The row travels as one value, so that no column name can clash.
-    rows = docs.select(F.struct("*").alias("doc")).join(hits, F.col("doc")[key].eqNullSafe(F.col("of")), "left")
+    # The row travels as one value, so that no column name can clash. The hits grow
+    # with the documents: merging them keeps the plan alike at every size.
+    rows = docs.select(F.struct("*").alias("doc")).join(
+        hits.hint("merge"), F.col("doc")[key].eqNullSafe(F.col("of")), "left")
     whole = F.col("doc")[text]
     parts = F.split(whole, "\n")
     stays = F.filter(parts, lambda x: (F.trim(x) == "") | ~F.array_contains("spread", _line_hash(x)))
