@@ -137,23 +137,29 @@ def read_page(html: str, on_subtree: Callable[[int], bool] | None = None) -> lis
 
 
 def template_subtrees(pages: DataFrame, min_pages: int) -> DataFrame:
-    """``host, subtree`` of the subtrees on at least ``min_pages`` pages of a
-    host, from rows of ``host, html``."""
+    """``key, page, subtrees``: which subtrees of a page at least ``min_pages``
+    pages of its host have, from rows of ``key, page, host, html``. ``page``
+    tells rows of equal keys apart; pages without such subtrees are left out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, subtrees = [], []
-            for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            rows, subtrees = [], []
+            for row, html in enumerate(batch.column(3).to_pylist()):
                 found: set[int] = set()
                 read_page(html or "", lambda subtree: found.add(subtree))
-                hosts += [host] * len(found)
+                rows += [row] * len(found)
                 subtrees += found
-            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(subtrees, pa.int64())],
-                                             ["host", "subtree"])
+            row = pa.array(rows, pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(i).take(row) for i in range(3)), pa.array(subtrees, pa.int64())],
+                ["key", "page", "host", "subtree"])
 
-    return (pages.select("host", "html").mapInArrow(run, "host string, subtree long")
-            .groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
-            .select("host", "subtree"))
+    kind = pages.schema["key"].dataType.simpleString()
+    found = stored(pages.select("key", "page", "host", "html").mapInArrow(
+        run, f"key {kind}, page long, host string, subtree long"), "page-subtrees")
+    template = found.groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
+    return (found.join(template, ["host", "subtree"]).groupBy("key", "page")
+            .agg(F.collect_set("subtree").alias("subtrees")))
 
 
 def extract_main_text(pages: DataFrame, min_pages: int = 10, html: str = "html", url: str = "url",
@@ -166,10 +172,12 @@ def extract_main_text(pages: DataFrame, min_pages: int = 10, html: str = "html",
     must share a subtree for it to be template. Rows with equal keys are read
     each on its own; other columns are ignored.
     """
-    rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), url_host(F.col(url)).alias("host"),
-                        F.col(html).alias("html"))
-    templates = stored(template_subtrees(rows, min_pages).groupBy("host")
-                       .agg(F.collect_set("subtree").alias("subtrees")), "page-templates")
+    host = url_host(F.col(url))
+    rows = pages.select(F.col(key).alias("key"), F.xxhash64(host, F.col(html)).alias("page"),
+                        F.col(url).alias("url"), host.alias("host"), F.col(html).alias("html"))
+    # Listed by page, not by host: the template of a large site may have any size.
+    templates = stored(template_subtrees(rows, min_pages), "page-templates").select(
+        F.col("key").alias("of"), F.col("page").alias("of_page"), "subtrees")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,6 +189,7 @@ def extract_main_text(pages: DataFrame, min_pages: int = 10, html: str = "html",
                 [batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["key", "url", "text"])
 
     kind = rows.schema["key"].dataType.simpleString()
-    out = (rows.join(templates, "host", "left").select("key", "url", "html", "subtrees")
+    out = (rows.join(templates, F.col("key").eqNullSafe(F.col("of")) & (F.col("page") == F.col("of_page")), "left")
+           .select("key", "url", "html", "subtrees")
            .mapInArrow(run, f"key {kind}, url string, text string"))
     return out.select(F.col("key").alias(key), "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -24,9 +24,12 @@ def test_subtrees_that_recur_on_a_host_are_deleted(spark):
     for i in range(12):
         host = "a.example.org" if i < 8 else "b.example.org"
         rows.append((i, f"http://{host}/{i}", f"<div><span>Follow us</span></div><div><p>Text {i}</p></div>", "x"))
-    rows += [(20, None, None, "x"), (21, "u", "", "x"), (0, "http://a.example.org/0", rows[0][2], "x")]
+    rows += [(20, None, None, "x"), (21, "u", "", "x"), (0, "http://a.example.org/0", rows[0][2], "x"),
+             (None, "http://a.example.org/n", rows[3][2].replace("3", "n"), "x")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, host string")
-    got = sorted((r.page_id, r.text, r.n_chars) for r in extract_main_text(pages, min_pages=5).collect())
+    found = [(r.page_id, r.text, r.n_chars) for r in extract_main_text(pages, min_pages=5).collect()]
+    assert [r for r in found if r[0] is None] == [(None, "Text n", 6)]
+    got = sorted(r for r in found if r[0] is not None)
     expected = [(i, t := f"Text {i}" if i < 8 else f"Follow us\n\nText {i}", len(t)) for i in range(12)]
     assert got == sorted([*expected, (0, "Text 0", 6), (20, "", 0), (21, "", 0)])
     assert extract_main_text(pages.limit(0)).collect() == []
