@@ -10,7 +10,6 @@ only groups which can hold a link are opened and compared exactly.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -44,20 +43,16 @@ class _WordHashes(dict):
         return value
 
 
-@functools.cache
-def _word_hashes() -> _WordHashes:
-    return _WordHashes()
-
-
-def shingles(text: str | None) -> np.ndarray:
+def shingles(text: str | None, word_hashes: _WordHashes) -> np.ndarray:
     """The sorted 64-bit hashes of the distinct shingles of a text: five words
-    each, A-Z in lower case; a shorter text is one shingle, an empty one has none."""
+    each, A-Z in lower case; a shorter text is one shingle, an empty one has none.
+    ``word_hashes`` serves the texts of one task and goes with it."""
     words = (text or "").encode(errors="replace").lower().split()
     if not words:
         return np.empty(0, np.uint64)
     if len(words) < SHINGLE_WORDS:
         return np.array([xxhash.xxh3_64_intdigest(b" ".join(words))], np.uint64)
-    hashes = np.fromiter(map(_word_hashes().__getitem__, words), np.uint64, len(words))
+    hashes = np.fromiter(map(word_hashes.__getitem__, words), np.uint64, len(words))
     n = len(words) - SHINGLE_WORDS + 1
     mixed = np.zeros(n, np.uint64)
     for i in range(SHINGLE_WORDS):
@@ -81,10 +76,11 @@ def _bands(own: np.ndarray) -> list[int]:
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    word_hashes = _WordHashes()
     for batch in batches:
         sizes, nodes, bands, lengths = [], [], [], []
         for text in batch.column(2).to_pylist():
-            own = shingles(text)
+            own = shingles(text, word_hashes)
             sizes.append(len(own))
             nodes.append(_node(own) if len(own) else None)
             bands.append(_bands(own) if len(own) else None)
@@ -179,8 +175,9 @@ def _components(rows: DataFrame, percent: int) -> DataFrame:
 
     def compare(group: pa.Table) -> pa.Table:
         found: dict[bytes, np.ndarray] = {}
+        word_hashes = _WordHashes()
         for node, text in zip(group["node"].to_pylist(), group["text"].to_pylist()):
-            own = shingles(text)
+            own = shingles(text, word_hashes)
             if node not in found and len(own) and _node(own) == node:  # a key may have several texts
                 found[node] = own
         names = list(found)
