@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Distinct words remembered by a worker, about 250 bytes each.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 600_000
 # Sequence numbers of one task; the task's number stands above them.
 _TASK_SHIFT = 40
 # Byte-level vocabularies write each byte as a character: printable ones as
