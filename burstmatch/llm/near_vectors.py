@@ -1,9 +1,11 @@
 """Near duplicates among embeddings, by product quantisation.
 
-Coarse centroids divide the vectors into inverted lists. What a centroid leaves
-of a vector is stored as one code for each subspace. A query probes the lists of
-its nearest centroids: sums of table look-ups give its distance to every coded
-vector there, and only those that could be close enough are compared exactly.
+Coarse centroids divide the vectors into inverted lists; centroids that would
+link with each other share one, so that a large group of near copies isn't
+scattered. What the centre of a list leaves of a vector is stored as one code for
+each subspace. A query probes the nearest lists: sums of table look-ups give its
+distance to every coded vector there, and only those that could be close enough
+are compared exactly.
 """
 
 from __future__ import annotations
@@ -29,11 +31,14 @@ BLOCK = 4096
 _SUBSPACES, _CODES = 8, 256
 
 
-def _nearest(points: np.ndarray, centres: np.ndarray, n: int = 1) -> np.ndarray:
-    """The ``n`` nearest centres of each point, nearest first."""
+def _nearest(points: np.ndarray, centres: np.ndarray, n: int = 1, starts: np.ndarray | None = None) -> np.ndarray:
+    """The ``n`` nearest centres of each point, nearest first; with ``starts``,
+    the nearest runs of centres that begin there."""
     out = []
     for at in range(0, len(points), 4096):
         far = (centres ** 2).sum(1) - 2 * points[at:at + 4096] @ centres.T
+        if starts is not None:
+            far = np.minimum.reduceat(far, starts, axis=1)
         some = np.argpartition(far, n - 1, axis=1)[:, :n]
         out.append(np.take_along_axis(some, np.take_along_axis(far, some, 1).argsort(1, kind="stable"), 1))
     return np.concatenate(out) if out else np.empty((0, n), np.int64)
@@ -50,23 +55,51 @@ def _k_means(points: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
     return centres
 
 
+def _linked(centroids: np.ndarray, threshold: float) -> np.ndarray:
+    """A number for each centroid, equal for those that links lead between."""
+    units = centroids / np.maximum(np.linalg.norm(centroids, axis=1, keepdims=True), 1e-300)
+    numbers = np.full(len(units), -1)
+    for first in range(len(units)):
+        if numbers[first] < 0:
+            numbers[first] = number = numbers.max() + 1
+            reached = [first]
+            while reached:
+                new = np.flatnonzero((numbers < 0) & (units @ units[reached.pop()] >= threshold))
+                numbers[new] = number
+                reached += new.tolist()
+    return numbers
+
+
 @dataclasses.dataclass(frozen=True)
 class Quantiser:
+    """``centroids`` lie in the order of their lists, which begin at ``starts``
+    and have their middle in ``centres``."""
+
     centroids: np.ndarray
+    starts: np.ndarray
+    centres: np.ndarray
     codebooks: list[np.ndarray]
     bounds: list[int]
 
     @classmethod
-    def fit(cls, sample: np.ndarray, lists: int) -> Quantiser:
+    def fit(cls, sample: np.ndarray, lists: int, threshold: float) -> Quantiser:
         centroids = _k_means(sample, min(lists, len(sample)))
-        rest = sample - centroids[_nearest(sample, centroids)[:, 0]]
+        numbers = _linked(centroids, threshold)
+        centroids = centroids[numbers.argsort(kind="stable")]
+        sizes = np.bincount(numbers)
+        starts = sizes.cumsum() - sizes
+        centres = np.add.reduceat(centroids, starts) / sizes[:, None]
+        rest = sample - centres[_nearest(sample, centroids, 1, starts)[:, 0]]
         bounds = np.linspace(0, sample.shape[1], min(_SUBSPACES, sample.shape[1]) + 1).astype(int).tolist()
-        return cls(centroids, [_k_means(rest[:, a:b], min(_CODES, len(rest))) for a, b in zip(bounds, bounds[1:])],
-                   bounds)
+        books = [_k_means(rest[:, a:b], min(_CODES, len(rest))) for a, b in zip(bounds, bounds[1:])]
+        return cls(centroids, starts, centres, books, bounds)
+
+    def nearest_lists(self, points: np.ndarray, n: int) -> np.ndarray:
+        return _nearest(points, self.centroids, n, self.starts)
 
     def encode(self, points: np.ndarray, home: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Codes of what the centroids leave, and how far off the codes are."""
-        rest = points - self.centroids[home]
+        """Codes of what the centres leave, and how far off the codes are."""
+        rest = points - self.centres[home]
         codes = np.empty((len(points), len(self.codebooks)), np.uint8)
         off = np.zeros(len(points))
         for i, (book, a, b) in enumerate(zip(self.codebooks, self.bounds, self.bounds[1:])):
@@ -76,7 +109,7 @@ class Quantiser:
 
     def distances(self, query: np.ndarray, home: int, codes: np.ndarray) -> np.ndarray:
         """Distances of a query to coded vectors of one list."""
-        rest, total = query - self.centroids[home], np.zeros(len(codes))
+        rest, total = query - self.centres[home], np.zeros(len(codes))
         for i, (book, a, b) in enumerate(zip(self.codebooks, self.bounds, self.bounds[1:])):
             total += ((book - rest[a:b]) ** 2).sum(1)[codes[:, i]]
         return np.sqrt(total)
@@ -118,14 +151,14 @@ def near_vector_components(vectors: DataFrame, threshold: float = 0.9, probes: i
     n_nodes = nodes.count()
     sample = nodes.select("vector").orderBy(F.xxhash64("vector"), "vector").limit(TRAINING_VECTORS).toArrow()
     lists = min(MOST_LISTS, max(1, n_nodes // LIST_VECTORS))
-    quantiser = Quantiser.fit(_units(sample["vector"].combine_chunks()), lists)
-    probes = min(probes, len(quantiser.centroids))
+    quantiser = Quantiser.fit(_units(sample["vector"].combine_chunks()), lists, threshold)
+    probes = min(probes, len(quantiser.centres))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 points = _units(batch.column(0))
-                near = _nearest(points, quantiser.centroids, probes)
+                near = quantiser.nearest_lists(points, probes)
                 codes, off = quantiser.encode(points, near[:, 0])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(1), batch.column(2), batch.column(0),
@@ -137,14 +170,15 @@ def near_vector_components(vectors: DataFrame, threshold: float = 0.9, probes: i
         index, "node long, n long, vector array<double>, near array<int>, codes binary, off double"), "inverted-lists")
     asked = indexed.select("*", F.explode("near").alias("list"))
     homes = indexed.withColumn("list", F.get("near", F.lit(0)))
-    # Large lists are cut into blocks of vectors and of queries.
+    # Large lists are cut into blocks of vectors and of queries. There are at most
+    # MOST_LISTS sizes, so they go to every task.
     sizes = homes.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).join(
         asked.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("query_blocks")), "list")
 
     def in_blocks(side: DataFrame, own: str, other: str) -> DataFrame:
         number = F.pmod(F.xxhash64("node"), F.col(own)).cast("int")
         every = F.explode(F.sequence(F.lit(0), F.col(other) - 1))
-        return side.join(sizes, "list").withColumn(own[:-1], number).withColumn(other[:-1], every) \
+        return side.join(F.broadcast(sizes), "list").withColumn(own[:-1], number).withColumn(other[:-1], every) \
             .withColumn("query", F.lit(own == "query_blocks")) \
             .select("list", "block", "query_block", "query", *indexed.columns)
 
@@ -153,40 +187,41 @@ def near_vector_components(vectors: DataFrame, threshold: float = 0.9, probes: i
     def compare(group: pa.Table) -> pa.Table:
         is_query = group["query"].to_numpy()
         members, queries = group.filter(pa.array(~is_query)), group.filter(pa.array(is_query))
-        links: dict[int, int] = {}
-        joined: list[tuple[int, int]] = []
-        if members.num_rows and queries.num_rows:
-            home = group["list"][0].as_py()
-            points, asking = (_units(t["vector"].combine_chunks()) for t in (members, queries))
-            codes = np.frombuffer(b"".join(members["codes"].to_pylist()), np.uint8).reshape(len(points), -1)
-            reach = math.sqrt(2 - 2 * threshold) + members["off"].to_numpy() + 1e-9
-            node, n = members["node"].to_numpy(), members["n"].to_numpy()
-            near = np.array(members["near"].to_pylist())
-            component: dict[int, int] = {}
-
-            def root(x: int) -> int:
-                while (up := component.setdefault(x, x)) != x:
-                    component[x] = x = component[up]
-                return x
-
-            for q, own, own_n, own_near in zip(asking, queries["node"].to_pylist(), queries["n"].to_pylist(),
-                                               queries["near"].to_pylist()):
-                close = np.flatnonzero(quantiser.distances(q, home, codes) <= reach)
-                close = close[(points[close] @ q >= threshold) & (node[close] != own)]
-                if not len(close):
-                    continue
-                links[own] = links.get(own, 0) + int(n[close].sum())
+        if not members.num_rows or not queries.num_rows:
+            return pa.table({name: pa.array([], pa.int64()) for name in ("node", "links", "to")})
+        home = group["list"][0].as_py()
+        points, asking = (_units(t["vector"].combine_chunks()) for t in (members, queries))
+        codes = np.frombuffer(b"".join(members["codes"].to_pylist()), np.uint8).reshape(len(points), -1)
+        reach = math.sqrt(2 - 2 * threshold) + members["off"].to_numpy() + 1e-9
+        node, n = members["node"].to_numpy(), members["n"].to_numpy()
+        near = np.array(members["near"].to_pylist())
+        asker = queries["node"].to_numpy()
+        found, back = np.zeros(len(asking), np.int64), np.zeros(len(points), np.int64)
+        # Positions of members: one for each component, and one that each query links with.
+        component, partner = np.arange(len(points)), np.full(len(asking), -1)
+        for i, (q, own_n, own_near) in enumerate(zip(asking, queries["n"].to_pylist(), queries["near"].to_pylist())):
+            close = np.flatnonzero(quantiser.distances(q, home, codes) <= reach)
+            # Picking rows out costs more than comparing some too many.
+            cosines = (points @ q)[close] if 4 * len(close) > len(points) else points[close] @ q
+            close = close[(cosines >= threshold) & (node[close] != asker[i])]
+            if not len(close):
+                continue
+            found[i], partner[i] = n[close].sum(), close[0]
+            if own_near[0] != home:
                 # Those that don't probe the query's list can't find it themselves.
-                for other in node[close[~(near[close] == own_near[0]).any(axis=1)]].tolist():
-                    links[other] = links.get(other, 0) + own_n
-                for other in node[close].tolist():
-                    a, b = root(own), root(other)
-                    if a != b:
-                        component[max(a, b)] = min(a, b)
-            joined = [(x, r) for x in component if (r := root(x)) != x]
-        return pa.table({"node": pa.array([*links, *(x for x, _ in joined)], pa.int64()),
-                         "links": pa.array([*links.values(), *[None] * len(joined)], pa.int64()),
-                         "to": pa.array([*[None] * len(links), *(r for _, r in joined)], pa.int64())})
+                back[close[~(near[close] == own_near[0]).any(axis=1)]] += own_n
+            joined = component[close]
+            if (joined != joined[0]).any():
+                component[np.isin(component, joined)] = joined.min()
+        asks = partner >= 0
+        pairs = np.concatenate((np.stack((node, node[component]), 1),
+                                np.stack((asker[asks], node[component[partner[asks]]]), 1)))
+        pairs = np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0)
+        counted = np.concatenate((asker[asks], node[back > 0]))
+        nothing = pa.nulls(len(pairs), pa.int64()), pa.nulls(len(counted), pa.int64())
+        return pa.table({"node": np.concatenate((counted, pairs[:, 0])),
+                         "links": pa.chunked_array([pa.array(np.concatenate((found[asks], back[back > 0]))), nothing[0]]),
+                         "to": pa.chunked_array([nothing[1], pa.array(pairs[:, 1])])})
 
     found = stored(tasks.groupBy("list", "block", "query_block").applyInArrow(
         compare, "node long, links long, to long"), "vector-links")

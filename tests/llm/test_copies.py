@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from burstmatch.llm import near_copies, near_vectors, passages
@@ -95,6 +96,21 @@ def test_near_vectors_equal_brute_force(spark):
     assert near_vectors.near_vector_components(vectors.limit(0)).collect() == []
 
 
+def test_a_large_group_of_near_vectors_keeps_its_links(spark):
+    rng = np.random.default_rng(9)
+    base = rng.normal(size=32)
+    group = base + rng.normal(scale=0.27, size=(20_000, 32))
+    points = np.concatenate((group, rng.normal(size=(20_000, 32))))
+    table = pa.table({"vec_id": np.arange(len(points)), "embedding": pa.array(list(points), pa.list_(pa.float64()))})
+    got = near_vectors.near_vector_components(spark.createDataFrame(table)).toArrow().sort_by("vec_id")
+    units = points / np.linalg.norm(points, axis=1)[:, None]
+    some = np.arange(0, len(group), 100)
+    expected = (units[some] @ units.T >= 0.9).sum(1) - 1
+    assert expected.mean() > 10_000
+    assert got["n_links"].to_numpy()[some].sum() >= 0.99 * expected.sum()
+    assert not got["component_id"].to_numpy()[some].any()
+
+
 @pytest.mark.parametrize("shard", [20_000, 5])
 def test_repeated_passages_equal_brute_force(spark, monkeypatch, shard):
     monkeypatch.setattr(passages, "SHARD_STRETCHES", shard)
