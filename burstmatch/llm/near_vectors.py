@@ -121,34 +121,9 @@ def _units(column: pa.Array) -> np.ndarray:
         / np.abs(points).max(1, keepdims=True)
 
 
-def near_vector_components(vectors: DataFrame, threshold: float = 0.9, probes: int = 8,
-                           vector: str = "embedding", key: str = "vec_id") -> DataFrame:
-    """``key, n_links, component_id, kept`` for every row of ``vectors``.
-
-    Vectors link when their cosine, in double precision, is at least
-    ``threshold``. ``n_links`` counts the other rows linked directly,
-    ``component_id`` is the smallest key that links lead to, and ``kept`` tells
-    whether that is the own one. Every link returned is exact; links are missed
-    only between vectors none of which has the other's list among its
-    ``probes``. Vectors that are null, empty, zero or hold null or non-finite
-    components link with nothing, nor do those of another length than most.
-    Equal vectors are compared once. The centroids and codes are fitted on at
-    most 20,000 vectors chosen by hash; all vectors are indexed.
-    """
-    rows = vectors.select(F.col(key).alias("key"), F.col(vector).cast("array<double>").alias("vector"))
-    sound = F.forall("vector", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False))) \
-        & F.exists("vector", lambda x: x != 0)
-    rows = stored(rows.withColumn("vector", F.when(sound, F.col("vector"))), "sound-vectors")
-    length = rows.where("vector is not null").groupBy(F.size("vector").alias("length")).count() \
-        .orderBy(F.desc("count"), "length").first()
-    alone = rows.select(F.col("key").alias(key), F.lit(0).cast("long").alias("n_links"),
-                        F.col("key").alias("component_id"), F.lit(True).alias("kept"))
-    if length is None:
-        return alone
-    nodes = stored(rows.where(F.size("vector") == length["length"]).groupBy("vector").agg(
-        F.min("key").alias("key"), F.count("*").alias("n"))
-        .withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
-    n_nodes = nodes.count()
+def _links(nodes: DataFrame, n_nodes: int, threshold: float, probes: int) -> DataFrame:
+    """``node, links, to`` of distinct vectors of one length: rows with how many
+    other rows a node links with, and rows with a node of the same component."""
     sample = nodes.select("vector").orderBy(F.xxhash64("vector"), "vector").limit(TRAINING_VECTORS).toArrow()
     lists = min(MOST_LISTS, max(1, n_nodes // LIST_VECTORS))
     quantiser = Quantiser.fit(_units(sample["vector"].combine_chunks()), lists, threshold)
@@ -223,8 +198,36 @@ def near_vector_components(vectors: DataFrame, threshold: float = 0.9, probes: i
                          "links": pa.chunked_array([pa.array(np.concatenate((found[asks], back[back > 0]))), nothing[0]]),
                          "to": pa.chunked_array([nothing[1], pa.array(pairs[:, 1])])})
 
-    found = stored(tasks.groupBy("list", "block", "query_block").applyInArrow(
+    return stored(tasks.groupBy("list", "block", "query_block").applyInArrow(
         compare, "node long, links long, to long"), "vector-links")
+
+
+def near_vector_components(vectors: DataFrame, threshold: float = 0.9, probes: int = 8,
+                           vector: str = "embedding", key: str = "vec_id") -> DataFrame:
+    """``key, n_links, component_id, kept`` for every row of ``vectors``.
+
+    Vectors link when their cosine, in double precision, is at least
+    ``threshold``. ``n_links`` counts the other rows linked directly,
+    ``component_id`` is the smallest key that links lead to, and ``kept`` tells
+    whether that is the own one. Every link returned is exact; links are missed
+    only between vectors none of which has the other's list among its
+    ``probes``. Vectors that are null, empty, zero or hold null or non-finite
+    components link with nothing. Vectors of different lengths don't link; each
+    length has an index of its own. Equal vectors are compared once. The
+    centroids and codes are fitted on at most 20,000 vectors of a length, chosen
+    by hash; all vectors are indexed.
+    """
+    rows = vectors.select(F.col(key).alias("key"), F.col(vector).cast("array<double>").alias("vector"))
+    sound = F.forall("vector", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False))) \
+        & F.exists("vector", lambda x: x != 0)
+    rows = stored(rows.withColumn("vector", F.when(sound, F.col("vector"))), "sound-vectors")
+    nodes = stored(rows.where("vector is not null").groupBy("vector").agg(
+        F.min("key").alias("key"), F.count("*").alias("n"))
+        .withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
+    found = nodes.select("node", F.lit(None).cast("long").alias("links"), F.lit(None).cast("long").alias("to")).limit(0)
+    lengths = nodes.groupBy(F.size("vector").alias("length")).count().where("count > 1").orderBy("length")
+    for length, n_nodes in lengths.collect():
+        found = found.union(_links(nodes.where(F.size("vector") == length), n_nodes, threshold, probes))
     component = connected_components(found.where("to is not null"), "node", "to")
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     named = nodes.join(component, "node", "left").join(counts, "node", "left").select(

@@ -96,6 +96,15 @@ def test_near_vectors_equal_brute_force(spark):
     assert near_vectors.near_vector_components(vectors.limit(0)).collect() == []
 
 
+def test_vectors_of_every_length_link_among_themselves(spark):
+    rows = [(i, [1.0, 0.0, i / 100]) for i in range(5)] + [(10, [1.0, 0.0]), (11, [1.0, 0.0]), (12, [2.0, 0.1]),
+                                                           (13, [0.0, 1.0]), (20, [3.0]), (21, [3.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors.near_vector_components(vectors).collect()}
+    assert got == {i: (4, 0) for i in range(5)} | {i: (2, 10) for i in (10, 11, 12)} | {
+        13: (0, 13), 20: (1, 20), 21: (1, 20)}
+
+
 def test_a_large_group_of_near_vectors_keeps_its_links(spark):
     rng = np.random.default_rng(9)
     base = rng.normal(size=32)
