@@ -1,8 +1,8 @@
 """Main text of web pages, without what the templates of their sites repeat.
 
 Every element's subtree is hashed and counted per host. Subtrees that recur on
-many pages of a host belong to its template and are deleted, together with
-elements whose tag or class says that they aren't part of the article.
+many different pages of a host belong to its template and are deleted, together
+with elements whose tag or class says that they aren't part of the article.
 """
 
 from __future__ import annotations
@@ -136,47 +136,58 @@ def read_page(html: str, on_subtree: Callable[[int], bool] | None = None) -> lis
     return article or [block for block, _ in blocks]
 
 
-def template_subtrees(pages: DataFrame, min_pages: int) -> DataFrame:
+def template_subtrees(pages: DataFrame, min_pages: int, min_share: float) -> DataFrame:
     """``key, page, subtrees``: which subtrees of a page at least ``min_pages``
-    pages of its host have, from rows of ``key, page, host, html``. ``page``
-    tells rows of equal keys apart; pages without such subtrees are left out."""
+    pages and ``min_share`` of all pages of its host have, from rows of ``key,
+    page, host, html``. Pages of equal text count once, so that a text under many
+    URLs isn't taken for template. ``page`` tells rows of equal keys apart; pages
+    without such subtrees are left out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, subtrees = [], []
+            rows, contents, subtrees = [], [], []
             for row, html in enumerate(batch.column(3).to_pylist()):
                 found: set[int] = set()
-                read_page(html or "", lambda subtree: found.add(subtree))
-                rows += [row] * len(found)
-                subtrees += found
+                text = "\n".join(read_page(html or "", lambda subtree: found.add(subtree)))
+                content = blake2b(text.encode(errors="replace"), digest_size=8).digest()
+                # The row without a subtree stands for the page itself.
+                rows += [row] * (len(found) + 1)
+                contents += [int.from_bytes(content, "little", signed=True)] * (len(found) + 1)
+                subtrees += [None, *found]
             row = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(i).take(row) for i in range(3)), pa.array(subtrees, pa.int64())],
-                ["key", "page", "host", "subtree"])
+                [*(batch.column(i).take(row) for i in range(3)), pa.array(contents, pa.int64()),
+                 pa.array(subtrees, pa.int64())], ["key", "page", "host", "content", "subtree"])
 
     kind = pages.schema["key"].dataType.simpleString()
     found = stored(pages.select("key", "page", "host", "html").mapInArrow(
-        run, f"key {kind}, page long, host string, subtree long"), "page-subtrees")
-    template = found.groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
-    return (found.join(template, ["host", "subtree"]).groupBy("key", "page")
+        run, f"key {kind}, page long, host string, content long, subtree long"), "page-subtrees")
+    common = stored(found.select("host", "subtree", "content").distinct().groupBy("host", "subtree")
+                    .agg(F.count("*").alias("n")).where(F.col("n") >= min_pages), "common-subtrees")
+    # Only on large hosts does the share ask for more than min_pages.
+    large = common.where(F.col("subtree").isNull() & (F.col("n") * min_share > min_pages)).select(
+        "host", (F.col("n") * min_share).alias("least"))
+    template = common.join(large, "host", "left").where(F.col("n") >= F.coalesce("least", F.lit(0.0)))
+    return (found.join(template.select("host", "subtree"), ["host", "subtree"]).groupBy("key", "page")
             .agg(F.collect_set("subtree").alias("subtrees")))
 
 
-def extract_main_text(pages: DataFrame, min_pages: int = 10, html: str = "html", url: str = "url",
-                      key: str = "page_id") -> DataFrame:
+def extract_main_text(pages: DataFrame, min_pages: int = 10, min_share: float = 0.05, html: str = "html",
+                      url: str = "url", key: str = "page_id") -> DataFrame:
     """``key, url, text, n_chars`` for every row of ``pages``.
 
     ``text`` joins the blocks of the main text by an empty line: character
     references decoded, white space inside a block turned into one space. It is
-    empty for a null or empty page. ``min_pages`` is how many pages of a host
-    must share a subtree for it to be template. Rows with equal keys are read
+    empty for a null or empty page. ``min_pages`` is how many pages of a host,
+    and ``min_share`` which part of them, must share a subtree for it to be
+    template; pages of equal text count once. Rows with equal keys are read
     each on its own; other columns are ignored.
     """
     host = url_host(F.col(url))
     rows = pages.select(F.col(key).alias("key"), F.xxhash64(host, F.col(html)).alias("page"),
                         F.col(url).alias("url"), host.alias("host"), F.col(html).alias("html"))
     # Listed by page, not by host: the template of a large site may have any size.
-    templates = stored(template_subtrees(rows, min_pages), "page-templates").select(
+    templates = stored(template_subtrees(rows, min_pages, min_share), "page-templates").select(
         F.col("key").alias("of"), F.col("page").alias("of_page"), "subtrees")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -33,3 +33,15 @@ def test_subtrees_that_recur_on_a_host_are_deleted(spark):
     expected = [(i, t := f"Text {i}" if i < 8 else f"Follow us\n\nText {i}", len(t)) for i in range(12)]
     assert got == sorted([*expected, (0, "Text 0", 6), (20, "", 0), (21, "", 0)])
     assert extract_main_text(pages.limit(0)).collect() == []
+
+
+def test_copied_pages_and_rare_lists_are_no_template(spark):
+    menu, table = "<div><span>Follow us</span></div>", "<ul><li>Monday<li>Tuesday</ul>"
+    copy = f"<nav>%d</nav>{menu}<div><p>One text</p><p>under many addresses</p></div>"
+    rows = [(i, f"http://a.example.org/{i}", copy % i) for i in range(20)]
+    rows += [(100 + i, f"http://a.example.org/{100 + i}", f"{menu}<div><p>Text {i}</p></div>" + table * (i < 12))
+             for i in range(300)]
+    got = {r.page_id: r.text for r in extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: "One text\n\nunder many addresses" for i in range(20)} | {
+        100 + i: f"Text {i}" + "\n\nMonday\n\nTuesday" * (i < 12) for i in range(300)}
