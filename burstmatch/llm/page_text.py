@@ -31,15 +31,28 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
                    "nobr q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that never hold the main text.
-DROPPED = frozenset("aside button canvas datalist dialog fieldset footer form head map menu nav object select "
+DROPPED = frozenset("aside button canvas datalist dialog fieldset footer head map menu nav object select "
                     "svg template audio video".split())
-# Words in a class, id or role that mark such an element.
+# Whole names in a class, id or role that mark such an element; "_" counts as "-".
+# Parts of names don't: "has-sidebar" or "content-with-sidebar" hold the text.
 DROPPED_NAMES = frozenset(
     "ad ads adbox advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments "
     "complementary contentinfo cookie cookies disqus footer menu modal nav navbar navigation newsletter notice "
     "pagination popup promo promoted recommended related search share sharing sidebar signup social sponsor "
-    "sponsored subscribe toolbar widget".split())
+    "sponsored subscribe toolbar widget "
+    "ad-banner ad-box ad-container ad-slot ad-unit ad-wrapper banner-ad sidebar-ad top-ad bottom-ad "
+    "breadcrumb-nav comment-form comment-list comment-respond comment-section comments-area comments-list "
+    "comments-section disqus-thread cookie-banner cookie-bar cookie-consent cookie-message cookie-notice "
+    "footer-links footer-menu footer-nav footer-widgets page-footer site-footer main-footer global-footer "
+    "main-menu mobile-menu nav-menu primary-menu side-menu top-menu main-nav mobile-nav page-nav primary-nav "
+    "side-nav site-nav top-nav nav-bar nav-links main-navigation post-navigation posts-navigation site-navigation "
+    "newsletter-form newsletter-signup promo-box related-articles related-content related-links related-posts "
+    "recommended-articles recommended-posts search-bar search-box search-form share-bar share-buttons share-links "
+    "sharing-buttons social-buttons social-icons social-links social-media social-share sidebar-widget "
+    "widget-area".split())
 ARTICLE = frozenset(("article", "main"))
+# Elements that no name drops.
+_NEVER_BY_NAME = frozenset(("html", "body", *ARTICLE))
 # Text blocks: in an article, a recurring one is a repeated sentence, not template.
 TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre td th tr figcaption".split())
 # A start tag that ends an open element of the same kind.
@@ -49,20 +62,41 @@ _NOT_IN_P = frozenset("address article aside blockquote div dl fieldset figure f
                       "header hr main nav ol pre section table ul".split())
 
 
+# What is known about an element that its name, or being a form, speaks against.
+_UNWANTED, _IF_NOTHING_ELSE, _WANTED = range(3)
+
+
 class _Element:
-    __slots__ = ("tag", "dropped", "in_article", "first_block", "content")
+    __slots__ = ("tag", "dropped", "in_article", "first_block", "content", "doubted", "outer", "worth")
 
-    def __init__(self, tag: str, dropped: bool, in_article: bool, first_block: int):
+    def __init__(self, tag: str, dropped: bool, in_article: bool, first_block: int,
+                 outer: _Element | None = None, doubtful: bool = False):
         self.tag, self.dropped, self.in_article, self.first_block = tag, dropped, in_article, first_block
         self.content = blake2b(tag.encode(), digest_size=8)
+        # The next doubtful elements: this one or around it, and around that one.
+        self.doubted, self.outer = self if doubtful else outer, outer
+        self.worth = _IF_NOTHING_ELSE if tag == "form" else _UNWANTED
+
+
+def _worth(doubted: _Element | None) -> int:
+    """The least worth of a doubtful element and those around it."""
+    worth = _WANTED
+    while doubted:
+        worth, doubted = min(worth, doubted.worth), doubted.outer
+    return worth
+
+
+def _holds_article(doubted: _Element | None, tag: str) -> None:
+    """Lists of related pages and comments are articles too, so one in an element
+    of such a name only counts where the page has no other."""
+    while doubted:
+        found = _WANTED if tag == "main" or doubted.tag == "form" else _IF_NOTHING_ELSE
+        doubted.worth, doubted = max(doubted.worth, found), doubted.outer
 
 
-def _unwanted(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in DROPPED or (tag == "header" and not in_article):
-        return True
-    return any(name in DROPPED_NAMES
-               for found in _NAMES.findall(attributes) for value in found
-               for part in value.lower().split() for name in (part, *re.split(r"[-_]+", part)))
+def _unwanted_name(attributes: str) -> bool:
+    return any(name in DROPPED_NAMES for found in _NAMES.findall(attributes) for value in found
+               for name in value.lower().replace("_", "-").split())
 
 
 def read_page(html: str, on_subtree: Callable[[int], bool] | None = None) -> list[str]:
@@ -70,9 +104,10 @@ def read_page(html: str, on_subtree: Callable[[int], bool] | None = None) -> lis
 
     ``on_subtree`` gets the hash of each closed element that could belong to the
     template; it returns whether to delete the element. If the page has an
-    article or main element with text, only the blocks in it are returned.
+    article or main element with text, only the blocks in it are returned. A form
+    counts if it holds an article or most of the page's text.
     """
-    blocks: list[tuple[str, bool]] = []
+    blocks: list[tuple[str, bool, _Element | None]] = []
     text: list[str] = []
     stack = [_Element("", False, False, 0)]
 
@@ -83,12 +118,12 @@ def read_page(html: str, on_subtree: Callable[[int], bool] | None = None) -> lis
             top = stack[-1]
             top.content.update(block.encode(errors="replace"))
             if not top.dropped:
-                blocks.append((block, top.in_article))
+                blocks.append((block, top.in_article, top.doubted))
 
     def close(element: _Element) -> None:
         digest = element.content.digest()
         stack[-1].content.update(digest)
-        candidate = not element.dropped and len(blocks) > element.first_block and \
+        candidate = not element.dropped and len(blocks) > element.first_block and _worth(element.doubted) and \
             element.tag not in ("html", "body", "article", "main") and \
             not (element.in_article and element.tag in TEXT_BLOCKS)
         if candidate and on_subtree and on_subtree(int.from_bytes(digest, "little", signed=True)):
@@ -126,14 +161,31 @@ def read_page(html: str, on_subtree: Callable[[int], bool] | None = None) -> lis
             if tag not in VOID:
                 top = stack[-1]
                 in_article = top.in_article or tag in ARTICLE
-                dropped = top.dropped or _unwanted(tag, found[4], in_article)
-                stack.append(_Element(tag, dropped, in_article, len(blocks)))
+                dropped = top.dropped or tag in DROPPED or (tag == "header" and not in_article)
+                if tag in ARTICLE and not dropped:
+                    _holds_article(top.doubted, tag)
+                doubtful = not dropped and tag not in _NEVER_BY_NAME and (tag == "form" or _unwanted_name(found[4]))
+                stack.append(_Element(tag, dropped, in_article, len(blocks), top.doubted, doubtful))
     text.append(html[at:])
     end_block()
     while len(stack) > 1:
         close(stack.pop())
-    article = [block for block, inside in blocks if inside]
-    return article or [block for block, _ in blocks]
+    in_forms: dict[_Element, int] = {}
+    total = 0
+    for block, _, doubted in blocks:
+        if _worth(doubted):
+            total += len(block)
+            while doubted:
+                if doubted.tag == "form" and doubted.worth == _IF_NOTHING_ELSE:
+                    in_forms[doubted] = in_forms.get(doubted, 0) + len(block)
+                doubted = doubted.outer
+    for form, size in in_forms.items():
+        form.worth = _WANTED if 2 * size > total else _UNWANTED
+    judged = [(block, inside, _worth(doubted)) for block, inside, doubted in blocks]
+    for least in (_WANTED, _IF_NOTHING_ELSE):
+        if article := [block for block, inside, worth in judged if inside and worth >= least]:
+            return article
+    return [block for block, _, worth in judged if worth == _WANTED]
 
 
 def template_subtrees(pages: DataFrame, min_pages: int, min_share: float) -> DataFrame:

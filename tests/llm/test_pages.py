@@ -19,6 +19,22 @@ def test_only_the_article_is_read():
     assert read_page("<div>" * 3000 + "deep" + "<!-- never closed") == ["deep"]
 
 
+def test_names_and_forms_never_drop_the_text():
+    side = '<div class="sidebar">Links</div><form>Search</form>'
+    for start, end in (('<body class="has-sidebar">', "</body>"), ('<div class="content-with-sidebar">', "</div>"),
+                       ('<article class="post social">', "</article>"), ('<main id="search">', "</main>"),
+                       ('<form id="page">', "</form>"), ('<form><article>', "</article></form>"),
+                       ('<div class="widget"><article>', "</article></div>"), ('<div id="menu"><main>', "</main></div>")):
+        assert read_page(f"{side}{start}<p>The text of the page</p>{side}{end}{side}") == ["The text of the page"], start
+    related = '<div class="related"><article>Another page</article></div>'
+    assert read_page(f"<article>This page{related}</article>{related}") == ["This page"]
+
+
+def test_compound_names_drop_an_element():
+    for name in ("cookie-notice", "site_footer", "Nav-Menu", "box related-posts", "comments-area", "share-buttons"):
+        assert read_page(f'<div class="{name}">Other</div><p>Text</p>') == ["Text"], name
+
+
 def test_subtrees_that_recur_on_a_host_are_deleted(spark):
     rows = []
     for i in range(12):
