@@ -109,3 +109,17 @@ def test_lines_on_many_sites_are_cut(spark):
         cut = text and text.replace("\nAll made-up rights reserved.", "")
         assert got[key].text == cut and got[key].n_lines_removed == (cut != text) and got[key].line == "x"
     assert remove_spread_lines(docs.limit(0)).collect() == []
+
+
+def test_short_documents_lose_boilerplate_and_copies_stay(spark):
+    notice, footer = "A made-up notice that is longer than the text", "Contact\nImprint\nPrivacy"
+    copy = "\n".join(f"Paragraph {i} of a page that many sites carry" for i in range(5))
+    rows = [(i, f"Text {i}\n{notice}", f"s{i}") for i in range(12)]
+    rows += [(100 + i, f"Site {i}\n{copy}\nEnd {i}", f"s{i}") for i in range(12)]
+    rows += [(200 + i, f"A long text of document {i} and its site\n{footer}", f"s{i}") for i in range(12)]
+    rows += [(300, f"Brief\n{footer}", "s1"), (301, notice, "s1")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: (r.text, r.n_lines_removed) for r in remove_spread_lines(docs).collect()}
+    assert got == {i: (f"Text {i}", 1) for i in range(12)} | {100 + i: (rows[12 + i][1], 0) for i in range(12)} | {
+        200 + i: (f"A long text of document {i} and its site", 3) for i in range(12)} | {
+        300: ("Brief", 3), 301: ("", 1)}
