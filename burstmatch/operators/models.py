@@ -51,15 +51,18 @@ def forecast_features(daily: DataFrame) -> DataFrame:
     """Per element and day: features from that day and before, and the label
     ``burst_next`` (an onset on the following day; NULL for the last day)."""
     w = Window.partitionBy(*ELEMENT).orderBy("day")
+    so_far = w.rowsBetween(Window.unboundedPreceding, 0)
+    # Days without any onset have no row.
+    next_day = F.lead("day").over(w)
     seen = F.when(F.col("onsets") > 0, F.col("day"))
     out = (daily
            .withColumn("today", F.col("onsets").cast("double"))
-           .withColumn("last_3d", F.sum("onsets").over(w.rowsBetween(-2, 0)).cast("double"))
-           .withColumn("last_7d", F.sum("onsets").over(w.rowsBetween(-6, 0)).cast("double"))
-           .withColumn("rate_so_far", F.avg("onsets").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-           .withColumn("_last_seen", F.max(seen).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+           .withColumn("last_3d", F.sum("onsets").over(w.rangeBetween(-2, 0)).cast("double"))
+           .withColumn("last_7d", F.sum("onsets").over(w.rangeBetween(-6, 0)).cast("double"))
+           .withColumn("rate_so_far", F.sum("onsets").over(so_far) / (F.col("day") - F.min("day").over(so_far) + 1))
+           .withColumn("_last_seen", F.max(seen).over(so_far))
            .withColumn("days_since_onset", (F.col("day") - F.col("_last_seen")).cast("double"))
-           .withColumn("burst_next", (F.lead("onsets").over(w) > 0).cast("double")))
+           .withColumn("burst_next", ((next_day == F.col("day") + 1) & (F.lead("onsets").over(w) > 0)).cast("double")))
     return out.drop("_last_seen")
 
 

@@ -104,6 +104,13 @@ def test_one_odd_date_adds_one_day(spark):
     assert {r.int_id: r.n_onsets for r in clusters} == {"1": 4, "2": 1}
 
 
+def test_silent_days_count_in_the_features(spark):
+    daily = spark.createDataFrame([("1", "706", d, n) for d, n in ((0, 4), (1, 2), (7, 3), (8, 0))],
+                                  "int_id string, object_class string, day long, onsets long")
+    got = {r.day: (r.last_3d, r.last_7d, r.rate_so_far, r.burst_next) for r in models.forecast_features(daily).collect()}
+    assert got == {0: (4, 4, 4, 1), 1: (6, 6, 3, 0), 7: (3, 5, 9 / 8, 0), 8: (3, 3, 1, None)}
+
+
 def test_size_band_candidates_are_the_directed_gate(spark, sf_small):
     sig = element_signatures(clean_alarms(read_alarms(spark, sf_small))).collect()
     expected = {(a.element_key, b.element_key) for a in sig for b in sig
