@@ -13,9 +13,7 @@ task is repeated alone with the same result.
 
 from __future__ import annotations
 
-import functools
 import heapq
-import string
 import zlib
 from collections.abc import Iterator, Sequence
 
@@ -25,14 +23,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Distinct words remembered by a worker, about 250 bytes each.
-REMEMBERED_WORDS = 600_000
+from burstmatch.llm.byte_tokens import byte_tokenizer
+
 # Sequence numbers of one task; the task's number stands above them.
 _TASK_SHIFT = 40
-# Byte-level vocabularies write each byte as a character: printable ones as
-# they are, the others in order from 256 on.
-_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
-_BYTE_CHARACTERS = dict(zip([b for b in range(256) if b not in _PRINTABLE], range(256, 512)))
 
 
 def difference(sizes: Sequence[int], windows: int) -> tuple[np.ndarray, np.ndarray]:
@@ -77,71 +71,6 @@ def divide(sizes: Sequence[int], capacity: int) -> np.ndarray:
         windows += 1
 
 
-class _Words(dict):
-    """The ids of each word, as little-endian unsigned 32-bit numbers.
-
-    A key is a word after a space, or a line break and the word after it.
-    ``None`` marks one that may not be cut off from its neighbours.
-    """
-
-    def __init__(self, encode):
-        self.encode = encode
-
-    def __missing__(self, word: str) -> bytes | None:
-        safe = word.strip() == word or (word[0] == "\n" and word[1:].strip() == word[1:] != "")
-        ids = self.encode(word if word[0] == "\n" else " " + word) if word and safe else None
-        self[word] = ids
-        return ids
-
-
-class ByteTokenizer:
-    """Token ids of whole texts with a byte-level tokenizer file.
-
-    Such a tokenizer cuts a text before each single space and after each single
-    line break, so the ids of a word are computed once and remembered. A text
-    with other white space goes through the tokenizer whole.
-    """
-
-    def __init__(self, tokenizer_file: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.special = tuple(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
-        self.words = _Words(self.word)
-
-    def whole(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.asarray(ids, "<u4").tobytes()
-
-    def word(self, text: str) -> bytes:
-        """The ids of a word with a space or line break in front. Letters and
-        the punctuation after them go straight to the merging."""
-        letters = text[1:].rstrip(string.punctuation)
-        if text[0] != " " or not letters.isalpha():
-            return self.whole(text)
-        parts = (" " + letters, text[1 + len(letters):])
-        merge = self.tokenizer.model.tokenize
-        return np.array([token.id for part in parts if part for token in merge(
-            part.encode().decode("latin-1").translate(_BYTE_CHARACTERS))], "<u4").tobytes()
-
-    def ids(self, text: str | None) -> bytes:
-        if not text:
-            return b""
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words.clear()
-        first, *words = text.replace("\n", " \n").split(" ")
-        parts = [*map(self.words.__getitem__, words)]
-        if None in parts or first.strip() != first or not first or any(s in text for s in self.special):
-            return self.whole(text)
-        return self.whole(first) + b"".join(parts)
-
-
-@functools.lru_cache(maxsize=2)
-def tokenizer(tokenizer_file: str) -> ByteTokenizer:
-    """The tokenizer of a file, loaded once in each worker."""
-    return ByteTokenizer(tokenizer_file)
-
-
 class _Packer:
     """Cuts and packs one task's documents."""
 
@@ -218,7 +147,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, e
     largest = largest_piece or max(1, capacity // 4)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = tokenizer(tokenizer_file)
+        encoder = byte_tokenizer(tokenizer_file)
         packer = _Packer(TaskContext.get().partitionId() << _TASK_SHIFT, capacity, group, largest,
                          with_ids)
         key_type = pa.int64()
@@ -235,7 +164,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, e
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 for k, t in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    packer.add(k, encoder.ids(t) + end)
+                    packer.add(k, encoder.ids(t).astype("<u4").tobytes() + end)
                 yield from rows_out()
         packer.pack()
         yield from rows_out()

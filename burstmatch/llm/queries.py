@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from burstmatch.llm.byte_network import score_quality, train_byte_network
 from burstmatch.llm.host_rules import judge_documents
 from burstmatch.llm.line_spread import remove_spread_lines
 from burstmatch.llm.near_copies import near_copy_components
@@ -16,7 +17,9 @@ from burstmatch.llm.packing import pack_documents
 from burstmatch.llm.page_text import extract_main_text
 from burstmatch.llm.passages import WHITE_SPACE, remove_repeated_passages
 from burstmatch.llm.pieces import encode_documents
+from burstmatch.llm.token_links import link_tokens
 from burstmatch.llm.toxicity import score_toxicity, train_toxicity
+from burstmatch.llm.word_runs import find_word_runs
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -86,3 +89,34 @@ def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
     words = F.filter(F.split(F.coalesce("text", F.lit("")), WHITE_SPACE), lambda w: w != "")
     return docs.select("doc_id", "n_words", F.col("n_words_removed").alias("n_removed"),
                        F.sha2(F.array_join(words, " "), 256).alias("kept_sha256"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of each document, by a network that never saw the held-out fifth."""
+    docs = read_table(spark, folder, "documents")
+    labels = read_table(spark, folder, "labels").where(~held_out())
+    scored = score_quality(docs.select("doc_id", "text"), train_byte_network(docs, labels))
+    return scored.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"),
+                         F.col("quality_score").alias("score"),
+                         (F.col("quality_score") >= 0.3).cast("int").alias("predicted"))
+
+
+def word_run_report(docs: DataFrame) -> DataFrame:
+    """The number of repeating stretches in each document, the longest of them,
+    and checksums of all of them and of the text without repetition."""
+    found = find_word_runs(docs)
+    # Of the longest runs the first by start, then by period: the runs come in that order.
+    longest = F.element_at(F.filter("runs", lambda r: r["length"] == F.array_max("runs.length")), 1)
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    text = F.when(F.size("runs") > 0, F.concat(F.array_join(lines, "\n"), F.lit("\n"))).otherwise("")
+    return found.withColumn("longest", F.when(F.size("runs") > 0, longest)).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length", "longest.period",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(text, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in each document."""
+    return link_tokens(read_table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"),
+                       tokenizer_path("piece_bpe_32k.model"), with_groups=False).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

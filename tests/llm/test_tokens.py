@@ -8,8 +8,10 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
-from burstmatch.llm.packing import difference, divide, pack_documents, tokenizer
+from burstmatch.llm.byte_tokens import byte_tokenizer
+from burstmatch.llm.packing import difference, divide, pack_documents
 from burstmatch.llm.pieces import encode_documents, vocabulary
 from burstmatch.llm.queries import tokenizer_path
 
@@ -38,10 +40,13 @@ def test_piece_ids_equal_the_library(spark):
 
 
 def test_byte_ids_equal_the_library():
-    tokens = tokenizer(tokenizer_path("byte_bpe_50k.json"))
-    for text in texts(3000):
-        expected = tokens.tokenizer.encode(text or "", add_special_tokens=False).ids
-        assert np.frombuffer(tokens.ids(text), "<u4").tolist() == expected, repr(text)
+    path = tokenizer_path("byte_bpe_50k.json")
+    tokens, library = byte_tokenizer(path), Tokenizer.from_file(path)
+    for special in (True, False):
+        library.encode_special_tokens = not special
+        for text in [*texts(3000), "a" * 100_000, "x" + " \n" * 60_000 + "y<|endoftext|>"]:
+            expected = library.encode(text or "", add_special_tokens=False).ids
+            assert tokens.ids(text, special).tolist() == expected, repr(text)[:200]
 
 
 @pytest.mark.parametrize("capacity", [16, 1024])
@@ -57,7 +62,7 @@ def test_packing_loses_no_token(spark, capacity):
         by_sequence[p.sequence_id].append((p.offset, p.length))
     for key, text in rows:
         own = sorted(by_doc[key])
-        whole = tokenizer(path).ids(text) + bytes(4)
+        whole = byte_tokenizer(path).ids(text).astype("<u4").tobytes() + bytes(4)
         assert b"".join(x[2] for x in own) == whole and {x[3] for x in own} == {len(whole) // 4}
     for own in by_sequence.values():
         at = 0
