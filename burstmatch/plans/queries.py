@@ -28,6 +28,7 @@ from burstmatch.plans.sql_text import (
     cleaned_cte,
     correlated_pairs_sql,
     element_pairs_sql,
+    flat_report_sql,
     onsets_cte,
     rank_row,
     TRIMMED_TIME,
@@ -102,12 +103,7 @@ def distinct_scores(spark: SparkSession, folder: str) -> DataFrame:
     return reports.distinct_scores(correlated_pairs(spark, folder))
 
 
-CORRELATION_REPORT_FLAT_SQL = correlated_pairs_sql().replace(
-    "\nSELECT key_a, key_b, CAST(score AS DOUBLE) AS score FROM gated",
-    ",\npairs AS (SELECT key_a, key_b, CAST(score AS DOUBLE) AS score FROM gated") + f""")
-SELECT d.element_key, d.score, {', '.join('c.' + c for c in HISTORY_COLS.split(', '))}
-FROM (SELECT DISTINCT key_a AS element_key, score FROM pairs) d
-JOIN cleaned c ON c.int_id || '_' || c.object_class = d.element_key"""
+CORRELATION_REPORT_FLAT_SQL = flat_report_sql()
 
 
 def correlation_report_flat(spark: SparkSession, folder: str) -> DataFrame:

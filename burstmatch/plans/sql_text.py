@@ -7,6 +7,8 @@ NOT EXISTS) rather than speed. Builders take the name of the relation that
 holds alarm rows, so the same text serves the parsed dump.
 """
 
+from burstmatch.layout import HISTORY_FIELDS
+
 # Valid alarm time, on the trimmed text ``t``: the pattern, a real date, and an
 # hour below 24 (DuckDB would roll '24:00:00' over to the next day).
 VALID_TIME = r"""(regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}}(\.[0-9]+)?)?')
@@ -115,6 +117,15 @@ gated AS (
 )"""
 
 
+def flat_report_sql(src: str = "alarm_records", prelude: str = "") -> str:
+    """The global report, one row per history entry of a reported element."""
+    return element_pairs_sql(src, prelude) + f""",
+pairs AS (SELECT key_a, CAST(score AS DOUBLE) AS score FROM gated WHERE 5 * sh > 2 * (na + nb - sh))
+SELECT d.element_key, d.score, {', '.join('c.' + f for f in HISTORY_FIELDS)}
+FROM (SELECT DISTINCT key_a AS element_key, score FROM pairs) d
+JOIN cleaned c ON c.int_id || '_' || c.object_class = d.element_key"""
+
+
 def correlated_pairs_sql(src: str = "alarm_records", prelude: str = "") -> str:
     return element_pairs_sql(src, prelude) + """
 SELECT key_a, key_b, CAST(score AS DOUBLE) AS score FROM gated

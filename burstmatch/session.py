@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are planned for: adaptive execution re-plans joins at run
 # time (broadcasting a side only once its measured size is below the
@@ -46,6 +46,17 @@ def job_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/burstmatch/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet under the shared root and read again.
+
+    The result is computed once, survives lost executors, and has a known size,
+    by which Spark decides whether a join may broadcast it.
+    """
+    path = job_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Points Spark's RDD checkpointing at the shared root if not yet set."""
     if spark.sparkContext.getCheckpointDir() is None:

@@ -10,12 +10,14 @@ import os
 
 import pytest
 
-from burstmatch.plans import queries as q
+from burstmatch.plans import queries, triage
 from tests.conftest import data_root
 from tests.helpers import duck_views, same_as_sql
 
-NAMES = sorted(n[: -len("_SQL")].lower() for n in dir(q)
-               if n.endswith("_SQL") and not n.startswith("_") and hasattr(q, n[: -len("_SQL")].lower()))
+# Each statement by the name of the function beside it.
+QUERIES = {n[: -len("_SQL")].lower(): module for module in (queries, triage) for n in vars(module)
+           if n.endswith("_SQL") and getattr(vars(module).get(n[: -len("_SQL")].lower()), "__module__", "") == module.__name__}
+NAMES = sorted(QUERIES)
 
 # Slow by design (one small commit per dump file); covered on one folder.
 ONE_FOLDER_ONLY = {"append_dump_files", "merge_daily_signatures"}
@@ -41,13 +43,13 @@ def test_every_sql_has_a_query():
 
 @pytest.mark.parametrize("name,folder", CASES, ids=[f"{n}-{os.path.basename(f)}" for n, f in CASES])
 def test_query_equals_sql(spark, name, folder):
-    df = getattr(q, name)(spark, folder)
-    ok, msg = same_as_sql(df, duck_views(folder), getattr(q, name.upper() + "_SQL"))
+    query, sql = getattr(QUERIES[name], name), getattr(QUERIES[name], name.upper() + "_SQL")
+    ok, msg = same_as_sql(query(spark, folder), duck_views(folder), sql)
     assert ok, msg
 
 
 def test_pairs_are_found(spark):
     """The pair queries return rows on the medium data (not vacuously equal)."""
     folder = os.path.join(data_root(), "sf0.01")
-    assert q.correlated_pairs(spark, folder).count() > 50
-    assert q.equipment_pair_scores(spark, folder).where("score = 0").count() > 0
+    assert queries.correlated_pairs(spark, folder).count() > 50
+    assert queries.equipment_pair_scores(spark, folder).where("score = 0").count() > 0

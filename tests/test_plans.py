@@ -66,3 +66,16 @@ def test_requested_alarms_are_dealt_by_slot_before_grouping(spark, sf_small):
 def test_class_report_joins_its_pairs_once(spark, sf_small):
     text = plan_text(correlation.equipment_class_report(read_alarms(spark, sf_small)))
     assert sum(line.startswith("Left keys") and "_partner_n_a" in line for line in text.splitlines()) == 1
+
+
+def test_flat_report_filters_the_log_before_any_shuffle(spark, sf_small):
+    text = plan_text(q.correlation_report_flat(spark, sf_small))
+    assert "BroadcastHashJoin" in text and "hashpartitioning" not in text
+
+
+def test_stage_counts_join_pairs_once(spark, sf_small):
+    def joins(name: str) -> int:
+        text = plan_text(getattr(q, name)(spark, sf_small))
+        return sum(line.startswith("Left keys") for line in text.splitlines())
+
+    assert joins("stage_counts") == joins("correlated_pairs")
