@@ -7,6 +7,7 @@ with elements whose tag or class says that they aren't part of the article.
 
 from __future__ import annotations
 
+import functools
 import re
 from collections.abc import Callable, Iterator
 from hashlib import blake2b
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from burstmatch.llm.stored import stored
+from burstmatch.session import stored
 from burstmatch.llm.urls import url_host
 
 _MARKUP = re.compile(
@@ -33,28 +34,21 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # Elements that never hold the main text.
 DROPPED = frozenset("aside button canvas datalist dialog fieldset footer head map menu nav object select "
                     "svg template audio video".split())
-# Whole names in a class, id or role that mark such an element; "_" counts as "-".
-# Parts of names don't: "has-sidebar" or "content-with-sidebar" hold the text.
-DROPPED_NAMES = frozenset(
-    "ad ads adbox advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments "
+# Words in a class, id or role that mark such an element, and those that may stand
+# beside them in its name, as in "reader-comments". Names with other words hold the
+# text: "has-sidebar", "content-with-sidebar".
+DROPPED_WORDS = frozenset(
+    "ad ads adbox advert advertisement adverts advertising alert banner breadcrumb breadcrumbs comment comments "
     "complementary contentinfo cookie cookies disqus footer menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo promoted recommended related search share sharing sidebar signup social sponsor "
-    "sponsored subscribe toolbar widget "
-    "ad-banner ad-box ad-container ad-slot ad-unit ad-wrapper banner-ad sidebar-ad top-ad bottom-ad "
-    "breadcrumb-nav comment-form comment-list comment-respond comment-section comments-area comments-list "
-    "comments-section disqus-thread cookie-banner cookie-bar cookie-consent cookie-message cookie-notice "
-    "footer-links footer-menu footer-nav footer-widgets page-footer site-footer main-footer global-footer "
-    "main-menu mobile-menu nav-menu primary-menu side-menu top-menu main-nav mobile-nav page-nav primary-nav "
-    "side-nav site-nav top-nav nav-bar nav-links main-navigation post-navigation posts-navigation site-navigation "
-    "newsletter-form newsletter-signup promo-box related-articles related-content related-links related-posts "
-    "recommended-articles recommended-posts search-bar search-box search-form share-bar share-buttons share-links "
-    "sharing-buttons social-buttons social-icons social-links social-media social-share sidebar-widget "
-    "widget-area".split())
+    "pagination popup promo promoted recommended related respond search share sharing sidebar signup social "
+    "sponsor sponsored subscribe toolbar widget widgets".split())
+BESIDE_THEM = frozenset(
+    "area articles bar block bottom box button buttons consent container form global group icons inner left "
+    "links list main message mobile outer page panel post posts primary reader right secondary section side site "
+    "slot thread top unit user wrap wrapper".split())
 ARTICLE = frozenset(("article", "main"))
 # Elements that no name drops.
 _NEVER_BY_NAME = frozenset(("html", "body", *ARTICLE))
-# Text blocks: in an article, a recurring one is a repeated sentence, not template.
-TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre td th tr figcaption".split())
 # A start tag that ends an open element of the same kind.
 _CLOSED_BY = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"),
               "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
@@ -94,18 +88,22 @@ def _holds_article(doubted: _Element | None, tag: str) -> None:
         doubted.worth, doubted = max(doubted.worth, found), doubted.outer
 
 
+@functools.lru_cache(maxsize=10_000)
 def _unwanted_name(attributes: str) -> bool:
-    return any(name in DROPPED_NAMES for found in _NAMES.findall(attributes) for value in found
-               for name in value.lower().replace("_", "-").split())
+    names = [set(name.split("-")) for found in _NAMES.findall(attributes) for value in found
+             for name in value.lower().replace("_", "-").split()]
+    return any(name & DROPPED_WORDS and name <= DROPPED_WORDS | BESIDE_THEM for name in names)
 
 
 def read_page(html: str, on_subtree: Callable[[int], bool] | None = None) -> list[str]:
     """The text blocks of a page, in order.
 
     ``on_subtree`` gets the hash of each closed element that could belong to the
-    template; it returns whether to delete the element. If the page has an
-    article or main element with text, only the blocks in it are returned. A form
-    counts if it holds an article or most of the page's text.
+    template; it returns whether to delete the element. Nothing inside an article
+    could, however often it recurs. If the page has an article or main element with
+    text, only the blocks in it are returned; one in an element of an unwanted name
+    counts if the page has no other text. A form counts if it holds an article or
+    most of the page's text.
     """
     blocks: list[tuple[str, bool, _Element | None]] = []
     text: list[str] = []
@@ -124,8 +122,7 @@ def read_page(html: str, on_subtree: Callable[[int], bool] | None = None) -> lis
         digest = element.content.digest()
         stack[-1].content.update(digest)
         candidate = not element.dropped and len(blocks) > element.first_block and _worth(element.doubted) and \
-            element.tag not in ("html", "body", "article", "main") and \
-            not (element.in_article and element.tag in TEXT_BLOCKS)
+            element.tag not in ("html", "body") and not element.in_article
         if candidate and on_subtree and on_subtree(int.from_bytes(digest, "little", signed=True)):
             del blocks[element.first_block:]
 
@@ -182,10 +179,9 @@ def read_page(html: str, on_subtree: Callable[[int], bool] | None = None) -> lis
     for form, size in in_forms.items():
         form.worth = _WANTED if 2 * size > total else _UNWANTED
     judged = [(block, inside, _worth(doubted)) for block, inside, doubted in blocks]
-    for least in (_WANTED, _IF_NOTHING_ELSE):
-        if article := [block for block, inside, worth in judged if inside and worth >= least]:
-            return article
-    return [block for block, _, worth in judged if worth == _WANTED]
+    return ([block for block, inside, worth in judged if inside and worth == _WANTED]
+            or [block for block, _, worth in judged if worth == _WANTED]
+            or [block for block, inside, worth in judged if inside and worth == _IF_NOTHING_ELSE])
 
 
 def template_subtrees(pages: DataFrame, min_pages: int, min_share: float) -> DataFrame:

@@ -31,10 +31,26 @@ def test_names_and_forms_never_drop_the_text():
 
 
 def test_compound_names_drop_an_element():
-    for name in ("cookie-notice", "site_footer", "Nav-Menu", "box related-posts", "comments-area", "share-buttons"):
+    for name in ("cookie-notice", "site_footer", "Nav-Menu", "box related-posts", "comments-area", "share-buttons",
+                 "reader-comments", "user-comments", "comment-thread", "respond", "notice-box", "alert", "ad-wrap"):
         assert read_page(f'<div class="{name}">Other</div><p>Text</p>') == ["Text"], name
 
 
+def test_comments_never_replace_the_text():
+    comments = '<div id="comments"><article><p>First!</p></article><article>Second</article></div>'
+    assert read_page(f'<div class="entry"><p>The story</p></div>{comments}') == ["The story"]
+    assert read_page(f"<article>The story{comments}</article>{comments}") == ["The story"]
+    assert read_page(f"<nav>Menu</nav>{comments}") == ["First!", "Second"]
+
+
+def test_what_recurs_inside_articles_stays(spark):
+    hours = "<ul><li>Monday<li>Tuesday</ul><section>Closed in May</section>"
+    pages = spark.createDataFrame([(i, "http://a.example.org/", f"<article><p>Text {i}</p>{hours}</article>")
+                                   for i in range(30)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in extract_main_text(pages).collect()} == {
+        i: f"Text {i}\n\nMonday\n\nTuesday\n\nClosed in May" for i in range(30)}
+
+
 def test_subtrees_that_recur_on_a_host_are_deleted(spark):
     rows = []
     for i in range(12):
