@@ -88,7 +88,6 @@ def prefix_join(signatures: DataFrame, unit: Sequence[str], order: Column,
     with ``touching`` (a boolean among them) only pairs in which at least one
     side has it set are produced.
     """
-    num, den = cut
     ids = list(dict.fromkeys(list(unit) + list(block) + list(carry)))
     tokens = signatures.select(*ids, F.explode("onsets").alias("bucket"))
     freq = tokens.groupBy("bucket").agg(F.count("*").alias("freq"))
@@ -97,14 +96,10 @@ def prefix_join(signatures: DataFrame, unit: Sequence[str], order: Column,
               .agg(F.array_sort(F.collect_list(F.struct("freq", "bucket"))).alias("_ranked")))
     by_rank = F.transform("_ranked", lambda x: x["bucket"])
     n = F.size("_ranked").cast("long")
-    # Partners have at least ``smallest`` onsets, by the size gate, and so a pair
-    # above the cut shares more than ``num * (n + smallest) / (num + den)``.
-    smallest = _div(n * (gate[1] - gate[0]), gate[1]) + 1
-    keep = n - _div((n + smallest) * num, num + den)
     prepared = ranked.select(
         *ids, order.alias("_order"), n.alias("n"),
         F.array_sort(by_rank).alias("onsets"),
-        F.slice(by_rank, F.lit(1), keep.cast("int")).alias("_prefix"))
+        F.slice(by_rank, F.lit(1), _keep(n, cut, gate)).alias("_prefix"))
     prepared = prepared.select("*", F.explode("_prefix").alias("_tok"))
     a = _suffixed(prepared if touching is None else prepared.where(touching), "_a")
     b = _suffixed(prepared, "_b")
@@ -126,6 +121,59 @@ def prefix_join(signatures: DataFrame, unit: Sequence[str], order: Column,
                          "n_a", "n_b", "shared", "union_size", "score")
 
 
+def _keep(n: Column, cut: tuple[int, int], gate: tuple[int, int]) -> Column:
+    """Length of the prefix in which a signature of ``n`` onsets shares a bucket
+    with every partner above the cut.
+
+    Partners have at least ``smallest`` onsets, by the size gate, and so a pair
+    above the cut shares more than ``num * (n + smallest) / (num + den)``.
+    """
+    num, den = cut
+    smallest = _div(n * (gate[1] - gate[0]), gate[1]) + 1
+    return (n - _div((n + smallest) * num, num + den)).cast("int")
+
+
+def lagged_join(signatures: DataFrame, unit: Sequence[str], order: Column, max_lag: int,
+                cut: tuple[int, int] = SCORE_CUT, gate: tuple[int, int] = GATE) -> DataFrame:
+    """Pairs whose onsets agree above ``cut`` once one side is moved by a constant
+    lag of up to ``max_lag`` buckets; each pair once, at its best lag.
+
+    Every signature is asked as it is, and answers moved back by each lag from 0
+    on; as both units of a pair ask, this covers lags in both directions. Moved
+    onsets are ranked by how common their new bucket is, so that both sides agree
+    on the order of tokens, which prefix filtering needs. Output: the unit columns
+    with ``_a`` and ``_b``, A having the larger ``order``; ``lag``, positive if B
+    starts later; ``n_a, n_b, shared, score``. Of lags with equal scores the one
+    nearest 0 wins, then the positive one.
+    """
+    tokens = signatures.select(*unit, F.explode("onsets").alias("bucket"))
+    freq = tokens.groupBy("bucket").agg(F.count("*").alias("freq"))
+    lags = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max_lag).cast("long")))
+    moved = (tokens.select("*", lags.alias("lag")).withColumn("bucket", F.col("bucket") - F.col("lag"))
+             .join(freq, "bucket", "left").groupBy(*unit, "lag")
+             .agg(F.array_sort(F.collect_list(F.struct(F.coalesce("freq", F.lit(0)).alias("freq"), "bucket"))).alias("_ranked")))
+    by_rank = F.transform("_ranked", lambda x: x["bucket"])
+    n = F.size("_ranked").cast("long")
+    prepared = moved.select(*unit, "lag", order.alias("_order"), n.alias("n"), by_rank.alias("onsets"),
+                            F.slice(by_rank, F.lit(1), _keep(n, cut, gate)).alias("_prefix"))
+    prepared = prepared.select("*", F.explode("_prefix").alias("_tok"))
+    a, b = _suffixed(prepared.where("lag = 0"), "_a"), _suffixed(prepared, "_b")
+    found = _scored(a.join(b, [
+        a["_tok_a"] == b["_tok_b"],
+        (a["_order_a"] > b["_order_b"]) | ((b["lag_b"] > 0) & (a["_order_a"] != b["_order_b"])),
+        gate_holds(a["n_a"], b["n_b"], gate),
+        F.element_at(F.array_intersect(a["_prefix_a"], b["_prefix_b"]), 1) == a["_tok_a"],
+    ]), cut).withColumn("lag", F.when(F.col("_order_a") > F.col("_order_b"), F.col("lag_b")).otherwise(-F.col("lag_b")))
+    pairs = _oriented(found.withColumns({"_lag_a": F.col("lag"), "_lag_b": F.col("lag"), "_shared_a": F.col("shared"),
+                                         "_shared_b": F.col("shared")}), [*unit, "n", "_lag", "_shared"])
+    best = pairs.groupBy(*[f"{c}_{side}" for side in "ab" for c in [*unit, "n"]]).agg(
+        F.max(F.struct(F.col("_shared_a").alias("shared"), (-F.abs("_lag_a")).alias("near"),
+                       F.col("_lag_a").alias("lag"))).alias("best"))
+    shared = F.col("best.shared")
+    return best.select(*[f"{c}_{side}" for side in "ab" for c in unit], "best.lag", "n_a", "n_b", shared.alias("shared"),
+                       (shared / (F.col("n_a") + F.col("n_b") - shared)).alias("score"))
+
+
 def size_band_join(signatures: DataFrame, unit: Sequence[str], order: Column,
                    block: Sequence[str] = (), gate: tuple[int, int] = GATE,
                    directed: bool = False, cut: tuple[int, int] | None = None,

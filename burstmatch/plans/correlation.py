@@ -28,6 +28,7 @@ from burstmatch.operators.similarity import (
     GATE,
     directed_pairs,
     gate_holds,
+    lagged_join,
     prefix_join,
     size_band_join,
 )
@@ -77,6 +78,15 @@ def pairs_of_signatures(signatures: DataFrame, cut: tuple[int, int] = SCORE_CUT,
     return pairs.select(*_element_keys(pairs), "score")
 
 
+def lagged_pairs(signatures: DataFrame, max_lag: int = 6, cut: tuple[int, int] = SCORE_CUT,
+                 gate: tuple[int, int] = GATE) -> DataFrame:
+    """``key_a, key_b, lag, shared, score``: pairs of elements where one starts
+    its bursts a constant number of buckets after the other, with the lag at which
+    they agree best. With ``max_lag=0`` these are the correlated pairs."""
+    pairs = lagged_join(signatures, ELEMENT, element_order(), max_lag, cut, gate)
+    return pairs.select(*_element_keys(pairs), "lag", "shared", "score")
+
+
 def shared_onset_pairs(alarms: DataFrame, **params) -> DataFrame:
     """Every gated global pair sharing at least one onset, for tuning the cut."""
     sig = element_signatures(clean_alarms(alarms), **params)

@@ -11,8 +11,10 @@ import pytest
 
 from burstmatch.operators.cleaning import clean_alarms
 from burstmatch.operators.code_rules import code_baskets, code_rules
+from burstmatch.operators.equipment import fill_missing_equipment, known_equipment
 from burstmatch.operators.incidents import burst_leaders, burst_starts, cluster_incidents, run_starts
 from burstmatch.operators.signatures import bucket_flags
+from burstmatch.plans.correlation import lagged_pairs, pairs_of_signatures
 from burstmatch.plans.reports import write_report_from_dump
 from tests.helpers import alarm_rows, bucket_time
 
@@ -124,3 +126,65 @@ def test_report_from_dump_files(spark, workdir):
     assert report.counts == {"raw_records": 27, "cleaned_rows": 25, "pairs": 1, "report_rows": 12}
     rows = report.read(spark).collect()
     assert {(r.element_key, r.score, r.f125, r.f18) for r in rows} == {("002_706", 1.0, "line\nand | pipe ", "")}
+
+
+def test_lagged_pairs_equal_a_plain_search(spark):
+    rng = random.Random(11)
+    units = {}
+    for i in range(40):
+        if i % 4 and rng.random() < 0.8:  # follows the unit before it, and misses some of its bursts
+            lag = rng.randint(-7, 7)
+            own = {b + lag for b in units[str(i - 1)] if rng.random() < 0.9} | {rng.randrange(900)}
+        else:
+            own = set(rng.sample(range(0, 900, 2), rng.randint(11, 49)))
+        units[str(i)] = own
+    units["50"], units["51"] = {*range(0, 60, 4)}, {*range(2, 62, 4)}  # equally good at -2 and 2
+    signatures = spark.createDataFrame([(u, "706", sorted(b)) for u, b in units.items()],
+                                       "int_id string, object_class string, onsets array<long>")
+    expected = {}
+    for a, x in units.items():
+        for b, y in units.items():
+            if int(a) > int(b) and 5 * abs(len(x) - len(y)) < max(len(x), len(y)):
+                options = [(len({t + lag for t in x} & y), -abs(lag), lag) for lag in range(-6, 7)]
+                shared, _, lag = max(options)
+                if 5 * shared > 2 * (len(x) + len(y) - shared):
+                    expected[f"{a}_706", f"{b}_706"] = (lag, shared, shared / (len(x) + len(y) - shared))
+    got = {(r.key_a, r.key_b): tuple(r)[2:] for r in lagged_pairs(signatures).collect()}
+    assert got == expected and len({lag for lag, _, _ in got.values()}) > 6
+    unmoved = {(r.key_a, r.key_b, r.score) for r in lagged_pairs(signatures, max_lag=0).collect()}
+    assert unmoved == {tuple(r) for r in pairs_of_signatures(signatures).collect()}
+
+
+@pytest.mark.parametrize("span", [50, 86_400])
+def test_known_equipment_in_spans(spark, span):
+    rng = random.Random(span)
+    rows = [(u, "1", at, rng.choice([None, None, None, "p", "q"]) if u != "none" else None)
+            for u in ("busy", "none") for at in rng.sample(range(-300, 900), 400)]
+    seconds = spark.createDataFrame(rows, "int_id string, object_class string, at long, known string")
+    for r in known_equipment(seconds, span).collect():
+        own = sorted((at, k) for u, _, at, k in rows if u == r.int_id and k)
+        earlier, later = [k for at, k in own if at <= r["at"]], [k for at, k in own if at >= r["at"]]
+        assert (r.earlier, r.later) == (earlier[-1] if earlier else None, later[0] if later else None)
+
+
+def test_missing_equipment_equals_a_plain_search(spark):
+    log = random_log(random.Random(13), 8, 40, 500)
+    for i, r in enumerate(log):
+        r["eqp_object_class"] = None if i % 17 == 0 else "2"
+        r["eqp_id"] = r["eqp_id"] and f"{r['eqp_id']}{i % 3}"
+    rows = fill_missing_equipment(clean_alarms(alarm_rows(spark, log))).collect()
+    known = defaultdict(list)
+    for r in log:
+        if r["eqp_id"] and r["eqp_object_class"] is not None:
+            known[r["int_id"]].append((r["event_time"], r["eqp_id"], r["eqp_object_class"]))
+    expected = Counter()
+    for r in log:
+        place, source = (r["eqp_id"], r["eqp_object_class"]), "own"
+        if not place[0] or place[1] is None:
+            before = [k for k in known[r["int_id"]] if k[0] <= r["event_time"]]
+            after = [k for k in known[r["int_id"]] if k[0] > r["event_time"]]
+            nearest = min((k for k in before if k[0] == max(before)[0]), default=None) or min(after, default=None)
+            source = "earlier" if before else "later" if after else "none"
+            place = nearest[1:] if nearest else place
+        expected[r["alarm_id"], f"{r['int_id']}_706", *place, source] += 1
+    assert Counter((r.alarm_id, r.element_key, r.eqp_id, r.eqp_object_class, r.source) for r in rows) == expected
