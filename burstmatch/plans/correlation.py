@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from burstmatch.functions import bucket_index, display_key, floor_div, parse_event_time
 from burstmatch.functions import rank_order, text_order
 from burstmatch.layout import BAND_HIGH, BAND_LOW, BUCKET_MINUTES, ORIGIN, REPORT_CLASSES, SCORE_CUT
+from burstmatch.operators import significance
 from burstmatch.operators.cleaning import clean_alarms, filter_classes, filter_time_length
 from burstmatch.operators.reports import equipment_class_label
 from burstmatch.operators.signatures import ELEMENT, element_signatures, unit_signatures
@@ -87,6 +88,13 @@ def lagged_pairs(signatures: DataFrame, max_lag: int = 6, cut: tuple[int, int] =
     return pairs.select(*_element_keys(pairs), "lag", "shared", "score")
 
 
+def significant_pairs(signatures: DataFrame, false_share: float = 0.05) -> DataFrame:
+    """``key_a, key_b, shared, expected, p_value``: pairs of elements that start
+    bursts together more often than chance and network-wide storms explain."""
+    pairs = significance.significant_pairs(signatures, ELEMENT, element_order(), false_share)
+    return pairs.select(*_element_keys(pairs), "shared", "expected", "p_value")
+
+
 def shared_onset_pairs(alarms: DataFrame, **params) -> DataFrame:
     """Every gated global pair sharing at least one onset, for tuning the cut."""
     sig = element_signatures(clean_alarms(alarms), **params)

@@ -3,6 +3,7 @@ for the tests: repeated and redelivered rows, ties, and runs longer than a day."
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter, defaultdict
 from itertools import groupby
@@ -14,7 +15,7 @@ from burstmatch.operators.code_rules import code_baskets, code_rules
 from burstmatch.operators.equipment import fill_missing_equipment, known_equipment
 from burstmatch.operators.incidents import burst_leaders, burst_starts, cluster_incidents, run_starts
 from burstmatch.operators.signatures import bucket_flags
-from burstmatch.plans.correlation import lagged_pairs, pairs_of_signatures
+from burstmatch.plans.correlation import lagged_pairs, pairs_of_signatures, significant_pairs
 from burstmatch.plans.reports import write_report_from_dump
 from tests.helpers import alarm_rows, bucket_time
 
@@ -188,3 +189,30 @@ def test_missing_equipment_equals_a_plain_search(spark):
             place = nearest[1:] if nearest else place
         expected[r["alarm_id"], f"{r['int_id']}_706", *place, source] += 1
     assert Counter((r.alarm_id, r.element_key, r.eqp_id, r.eqp_object_class, r.source) for r in rows) == expected
+
+
+def test_significant_pairs_equal_a_plain_test_of_all_pairs(spark):
+    rng = random.Random(17)
+    units = {str(i): {*rng.sample(range(2000), rng.randint(11, 49)), *rng.sample(range(3), 2)} for i in range(60)}
+    for i in range(0, 12, 2):  # planted pairs
+        units[str(i + 1)] = {b if rng.random() < 0.3 else rng.randrange(2000) for b in units[str(i)]}
+    units = {u: b for u, b in units.items() if 11 <= len(b) <= 49}
+    total = sum(map(len, units.values()))
+    chance = sum((n / total) ** 2 for n in Counter(b for own in units.values() for b in own).values())
+    judged = {}
+    for a, x in units.items():
+        for b, y in units.items():
+            if int(a) > int(b) and 5 * abs(len(x) - len(y)) < max(len(x), len(y)):
+                mean, shared = len(x) * len(y) * chance, len(x & y)
+                p = math.fsum(math.exp(i * math.log(mean) - mean - math.lgamma(i + 1)) for i in range(shared, shared + 150))
+                judged[f"{a}_706", f"{b}_706"] = (shared, mean, p if shared else 1.0)
+    limit = max((p for _, _, p in judged.values()
+                 if p <= 0.05 * sum(q <= p * (1 + 1e-9) for _, _, q in judged.values()) / len(judged)), default=-1)
+    expected = {k: v for k, v in judged.items() if v[2] <= limit * (1 + 1e-9)}
+    signatures = spark.createDataFrame([(u, "706", sorted(b), len(b)) for u, b in units.items()],
+                                       "int_id string, object_class string, onsets array<long>, n_onsets long")
+    got = {(r.key_a, r.key_b): tuple(r)[2:] for r in significant_pairs(signatures).collect()}
+    assert got.keys() == expected.keys() and 3 <= len(got) < 12
+    for key, values in got.items():
+        assert values == pytest.approx(expected[key], rel=1e-9)
+    assert significant_pairs(signatures.limit(0)).collect() == []
