@@ -13,6 +13,7 @@ import dataclasses
 import functools
 import math
 import unicodedata
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
@@ -89,9 +90,10 @@ def weigh(text: str | None, entries: tuple[tuple[str, float], ...],
             found[start] = max(found.get(start, 0.0), weight)
         else:
             excepted.append((start, end))
+    starts = sorted(found) if excepted else []
     for start, end in excepted:
-        for at in [s for s in found if start <= s < end]:
-            del found[at]
+        for at in starts[bisect_left(starts, start):bisect_left(starts, end)]:
+            found.pop(at, None)
     total = sum(found.values())
     return total, 100 * total / max(1, folded.count(" ") - 1)
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
 from burstmatch.llm.host_rules import judge_documents, measure_documents
 from burstmatch.llm.line_spread import remove_spread_lines
-from burstmatch.llm.toxicity import fold, score_toxicity, train_toxicity, weigh
+from burstmatch.llm.toxicity import HARMLESS, fold, score_toxicity, train_toxicity, weigh
 from burstmatch.llm.urls import judge_urls, train_url_model
 
 WORDS = [a + b for a in ("lo", "mer", "ta", "si", "un") for b in ("ren", "dal", "vi", "no", "kest", "mu")]
@@ -41,6 +42,23 @@ def test_harmless_phrases_and_folding():
     assert weigh("a clown fish in the trash can", entries)[0] == 0
     assert weigh("a clown, a fish", entries)[0] == 2
     assert weigh("clowns and uptrash", entries)[0] == 2
+    rng = random.Random(3)
+    for _ in range(200):
+        words = rng.choices(["clown", "fish", "class", "trash", "can", "bin", "a"], k=rng.randint(0, 30))
+        phrases = [p.split() for p in HARMLESS]
+        excepted = {i + k for i in range(len(words)) for p in phrases if words[i:i + len(p)] == p for k in range(len(p))}
+        assert weigh(" ".join(words), entries)[0] == sum(
+            dict(entries).get(w, 0) for i, w in enumerate(words) if i not in excepted)
+
+
+def test_search_time_grows_with_the_text():
+    def seconds(phrases: int) -> float:
+        started = time.process_time()
+        weigh("class clown " * phrases, (("clown", 2.0),))
+        return time.process_time() - started
+
+    seconds(1000)
+    assert seconds(80_000) < 40 * max(seconds(8000), 0.005)  # squared, it would be 100 times
 
 
 def test_urls(spark):
