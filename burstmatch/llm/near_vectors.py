@@ -1,7 +1,7 @@
 """Near duplicates among embeddings, by product quantisation.
 
-Coarse centroids divide the vectors into inverted lists; centroids that would
-link with each other share one, so that a large group of near copies isn't
+Coarse centroids divide the vectors into inverted lists; centroids whose vectors
+mostly link with each other share one, so that a large group of near copies isn't
 scattered. What the centre of a list leaves of a vector is stored as one code for
 each subspace. A query probes the nearest lists: sums of table look-ups give its
 distance to every coded vector there, and only those that could be close enough
@@ -28,6 +28,8 @@ TRAINING_VECTORS = 20_000
 LIST_VECTORS, MOST_LISTS = 500, 4096
 # Vectors and queries of a list that one task compares.
 BLOCK = 4096
+# Two centroids share a list if this share of their sampled vectors' pairs link.
+SHARED_LIST_LINKS = 0.1
 _SUBSPACES, _CODES = 8, 256
 
 
@@ -55,16 +57,26 @@ def _k_means(points: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
     return centres
 
 
-def _linked(centroids: np.ndarray, threshold: float) -> np.ndarray:
-    """A number for each centroid, equal for those that links lead between."""
-    units = centroids / np.maximum(np.linalg.norm(centroids, axis=1, keepdims=True), 1e-300)
-    numbers = np.full(len(units), -1)
-    for first in range(len(units)):
+def _linked(sample: np.ndarray, own: np.ndarray, threshold: float) -> np.ndarray:
+    """A number for each centroid, equal for those that belong in one list.
+
+    Judged by the sampled unit vectors, whose centroids ``own`` names: centroids
+    are close to each other wherever vectors share a direction, linked or not.
+    """
+    sizes = np.bincount(own)
+    order, ends = own.argsort(kind="stable"), sizes.cumsum()
+    numbers = np.full(len(sizes), -1)
+    for first in range(len(sizes)):
         if numbers[first] < 0:
             numbers[first] = number = numbers.max() + 1
             reached = [first]
             while reached:
-                new = np.flatnonzero((numbers < 0) & (units @ units[reached.pop()] >= threshold))
+                c = reached.pop()
+                links = np.zeros(len(sample))
+                for member in np.array_split(order[ends[c] - sizes[c]:ends[c]], sizes[c] // 256 + 1):
+                    links += (sample @ sample[member].T >= threshold).sum(1)
+                between = np.bincount(own, links, len(sizes))
+                new = np.flatnonzero((numbers < 0) & (between > 0) & (between >= SHARED_LIST_LINKS * sizes[c] * sizes))
                 numbers[new] = number
                 reached += new.tolist()
     return numbers
@@ -84,7 +96,8 @@ class Quantiser:
     @classmethod
     def fit(cls, sample: np.ndarray, lists: int, threshold: float) -> Quantiser:
         centroids = _k_means(sample, min(lists, len(sample)))
-        numbers = _linked(centroids, threshold)
+        used, own = np.unique(_nearest(sample, centroids)[:, 0], return_inverse=True)
+        centroids, numbers = centroids[used], _linked(sample, own, threshold)
         centroids = centroids[numbers.argsort(kind="stable")]
         sizes = np.bincount(numbers)
         starts = sizes.cumsum() - sizes

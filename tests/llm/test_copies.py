@@ -148,3 +148,19 @@ def test_repeated_passages_equal_brute_force(spark, monkeypatch, shard):
            for r in passages.remove_repeated_passages(docs).collect()]
     assert sorted(got) == sorted(expected)
     assert passages.remove_repeated_passages(docs.limit(0)).collect() == []
+
+
+def test_lists_stay_apart_when_vectors_point_the_same_way():
+    rng = np.random.default_rng(8)
+    apart = rng.normal(size=(6000, 48)) / 48 ** 0.5
+    apart[:, 0] += 1.65
+    apart /= np.linalg.norm(apart, axis=1, keepdims=True)
+    cosines = apart[:500] @ apart[500:1000].T
+    assert cosines.mean() > 0.7 and (cosines >= 0.9).mean() < 0.001
+    quantiser = near_vectors.Quantiser.fit(apart, 60, 0.9)
+    assert np.bincount(quantiser.nearest_lists(apart, 1)[:, 0]).max() < 600
+    # Near copies of one vector still share a list, however many centroids they draw.
+    copies = apart[0] + rng.normal(size=(3000, 48)) * 0.035
+    copies /= np.linalg.norm(copies, axis=1, keepdims=True)
+    quantiser = near_vectors.Quantiser.fit(np.concatenate((apart[:3000], copies)), 60, 0.9)
+    assert np.bincount(quantiser.nearest_lists(copies, 1)[:, 0]).max() > 2950
