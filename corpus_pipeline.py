@@ -65,7 +65,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """The packed sequences of all documents in ``folder``."""
+    """The packed sequences of all documents in ``folder``.
+
+    Null and empty texts are packed as their end token alone. Of documents that
+    are near copies one stays, and none stays that consists of passages of earlier
+    ones. An empty table gives an empty result.
+    """
     docs = read_table(spark, folder, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, folder), name)
