@@ -79,3 +79,8 @@ def test_stage_counts_join_pairs_once(spark, sf_small):
         return sum(line.startswith("Left keys") for line in text.splitlines())
 
     assert joins("stage_counts") == joins("correlated_pairs")
+
+
+def test_lagged_elements_meet_on_a_gap(spark, sf_small):
+    text = plan_text(correlation.lagged_pairs(q.element_signatures(spark, sf_small)))
+    assert any(line.startswith("Left keys") and "_gap_a" in line and "_stretch_a" in line for line in text.splitlines())
