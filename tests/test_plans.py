@@ -81,6 +81,12 @@ def test_stage_counts_join_pairs_once(spark, sf_small):
     assert joins("stage_counts") == joins("correlated_pairs")
 
 
+@pytest.mark.parametrize("name", ["correlated_pairs", "distinct_scores", "partner_counts", "filter_strong_pairs", "stage_counts"])
+def test_correlated_elements_meet_on_two_buckets(spark, sf_small, name):
+    text = plan_text(getattr(q, name)(spark, sf_small))
+    assert any(line.startswith("Left keys") and "_first_a" in line and "_second_a" in line for line in text.splitlines())
+
+
 def test_lagged_elements_meet_on_a_gap(spark, sf_small):
     text = plan_text(correlation.lagged_pairs(q.element_signatures(spark, sf_small)))
     assert any(line.startswith("Left keys") and "_gap_a" in line and "_stretch_a" in line for line in text.splitlines())
