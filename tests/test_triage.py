@@ -12,6 +12,7 @@ import pytest
 
 from burstmatch.operators.cleaning import clean_alarms
 from burstmatch.operators.code_rules import code_baskets, code_rules
+from burstmatch.operators import significance
 from burstmatch.operators.equipment import fill_missing_equipment, known_equipment
 from burstmatch.operators.incidents import burst_leaders, burst_starts, cluster_incidents, run_starts
 from burstmatch.operators.signatures import bucket_flags
@@ -216,3 +217,13 @@ def test_significant_pairs_equal_a_plain_test_of_all_pairs(spark):
     for key, values in got.items():
         assert values == pytest.approx(expected[key], rel=1e-9)
     assert significant_pairs(signatures.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("false_share, found, built", [(0.05, 0, [2]), (0.99, 3, [2, 1])])
+def test_pairs_with_one_common_onset_are_built_only_if_significant(spark, monkeypatch, false_share, found, built):
+    signatures = spark.createDataFrame([(str(u), "706", [0, *range(u * 100, u * 100 + 20, 2)], 11) for u in (1, 2, 3)],
+                                       "int_id string, object_class string, onsets array<long>, n_onsets long")
+    least, join = [], significance.prefix_join
+    monkeypatch.setattr(significance, "prefix_join", lambda *a, **k: least.append(k.get("least", 1)) or join(*a, **k))
+    rows = significant_pairs(signatures, false_share).collect()
+    assert [r.shared for r in rows] == [1] * found and least == built
