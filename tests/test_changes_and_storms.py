@@ -129,3 +129,12 @@ def test_storms_equal_a_plain_search_whatever_the_batches(spark, workdir, parts)
         assert {e[:3] for e in expected if e[2] < last} <= set(raised) <= {e[:3] for e in expected if e[2] <= last}
     got = [tuple(r) for r in job.storms(spark).collect()]
     assert len(got) == len(expected) > 4 and set(got) == expected
+
+
+def test_onsets_of_several_days_are_kept_once(spark):
+    days = [dt.date(2014, 11, d) for d in (3, 4, 5)]
+    seen = [("1", "706", 5, days[0]), ("1", "706", 9, days[1]), ("1", "706", 4, days[2]),  # bucket 4 joins bucket 5
+            *[("2", "706", b, days[1]) for b in (1, 3, 5)]]  # too many onsets
+    got = pair_changes.spells_in_band(spark.createDataFrame(seen, pair_changes.BUCKETS_SEEN_SCHEMA), days, low=1, high=2).collect()
+    assert [(r.int_id, r.in_band, r.onsets) for r in got] == [("1", [True] * 3, [4, 5, 9])]
+    assert [tuple(s) for s in got[0].spells] == [(4, 2, 3), (5, 0, 2), (9, 1, 3)]
