@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from burstmatch.functions import display_key, floor_div, floor_to, micros_between, parse_event_time
+from burstmatch.functions import display_key, floor_div, micros_between, parse_event_time
 from burstmatch.layout import ORIGIN
 from burstmatch.operators.signatures import ELEMENT
 
@@ -20,17 +20,18 @@ def known_equipment(seconds: DataFrame, span: int = 86_400) -> DataFrame:
     element with a large part of all alarms is spread over many tasks.
     """
     spans = seconds.withColumn("span", floor_div("at", span))
-    own = Window.partitionBy(*ELEMENT, "span").orderBy("at")
-    up_to = own.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    onward = own.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    within = spans.withColumns({"earlier": F.last("known", True).over(up_to), "later": F.first("known", True).over(onward)})
+    own = Window.partitionBy(*ELEMENT, "span")
+    # Both ways, the window runs from its start to the row at hand: it then grows by a
+    # row at a time. One that runs to its end would be read anew for every row.
+    seen = [own.orderBy(at).rowsBetween(Window.unboundedPreceding, Window.currentRow) for at in (F.asc("at"), F.desc("at"))]
+    within = spans.withColumns({c: F.last("known", True).over(w) for c, w in zip(("earlier", "later"), seen)})
     time_if_known = F.when(F.col("known").isNotNull(), F.col("at"))
-    line = Window.partitionBy(*ELEMENT).orderBy("span")
+    line = Window.partitionBy(*ELEMENT)
+    before, after = [line.orderBy(span).rowsBetween(Window.unboundedPreceding, -1) for span in (F.asc("span"), F.desc("span"))]
     passed = spans.groupBy(*ELEMENT, "span").agg(
         F.max_by("known", time_if_known).alias("last"), F.min_by("known", time_if_known).alias("first")).select(
         *ELEMENT, "span",
-        F.last("last", True).over(line.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
-        F.first("first", True).over(line.rowsBetween(1, Window.unboundedFollowing)).alias("after"))
+        F.last("last", True).over(before).alias("before"), F.last("first", True).over(after).alias("after"))
     return within.join(passed, [*ELEMENT, "span"]).select(
         *ELEMENT, "at", F.coalesce("earlier", "before").alias("earlier"), F.coalesce("later", "after").alias("later"))
 
@@ -44,10 +45,12 @@ def fill_missing_equipment(cleaned: DataFrame, origin: str = ORIGIN) -> DataFram
     failing that, it keeps its two values, 'none'. All others keep their 'own'. If
     alarms of one second name several, the smallest as text counts.
     """
-    at = F.call_function("div", micros_between(F.lit(origin).cast("timestamp_ntz"),
-                                               floor_to(parse_event_time("event_time"), 1)), F.lit(1_000_000).cast("long"))
+    # The time is parsed in a projection of its own: written into the arithmetic, it
+    # would be parsed at each of its many mentions.
+    timed = cleaned.withColumn("_time", parse_event_time("event_time"))
+    at = floor_div(micros_between(F.lit(origin).cast("timestamp_ntz"), "_time"), 1_000_000)
     has_own = F.coalesce(F.col("eqp_id") != "", F.lit(False)) & F.col("eqp_object_class").isNotNull()
-    rows = cleaned.select("alarm_id", "received_at", *ELEMENT, "eqp_id", "eqp_object_class", at.alias("at"),
+    rows = timed.select("alarm_id", "received_at", *ELEMENT, "eqp_id", "eqp_object_class", at.alias("at"),
                           has_own.alias("has_own"))
     own = F.when(F.col("has_own"), F.struct("eqp_id", "eqp_object_class"))
     seconds = rows.groupBy(*ELEMENT, "at").agg(F.min(own).alias("known"))

@@ -18,7 +18,7 @@ from burstmatch.operators.incidents import burst_leaders, burst_starts, cluster_
 from burstmatch.operators.signatures import bucket_flags
 from burstmatch.plans.correlation import lagged_pairs, pairs_of_signatures, significant_pairs
 from burstmatch.plans.reports import write_report_from_dump
-from tests.helpers import alarm_rows, bucket_time
+from tests.helpers import alarm_rows, bucket_time, element_rows
 
 
 def runs_of(buckets) -> list[list[int]]:
@@ -227,3 +227,9 @@ def test_pairs_with_one_common_onset_are_built_only_if_significant(spark, monkey
     monkeypatch.setattr(significance, "prefix_join", lambda *a, **k: least.append(k.get("least", 1)) or join(*a, **k))
     rows = significant_pairs(signatures, false_share).collect()
     assert [r.shared for r in rows] == [1] * found and least == built
+
+
+def test_equipment_windows_grow_by_a_row_at_a_time(spark, capsys):
+    fill_missing_equipment(clean_alarms(alarm_rows(spark, element_rows("1", "706", [1, 5])))).explain()
+    plan = capsys.readouterr().out
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
