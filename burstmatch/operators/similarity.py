@@ -31,7 +31,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from burstmatch.functions import floor_div
@@ -123,25 +123,11 @@ def _after(a: DataFrame, b: DataFrame, unit: Sequence[str]) -> Column:
     return later
 
 
-def prefix_join(signatures: DataFrame, unit: Sequence[str], order: Column,
-                block: Sequence[str] = (), cut: tuple[int, int] = SCORE_CUT,
-                gate: tuple[int, int] = GATE, carry: Sequence[str] = (),
-                touching: str | None = None, least: int = 1) -> DataFrame:
-    """Unordered pairs (A, B) of distinct units with Jaccard above ``cut``.
-
-    ``signatures`` has the ``unit`` and ``block`` columns and ``onsets``.
-    ``order`` is a sortable expression over the unit columns that is unique
-    per unit; A is the unit with the larger order. Pairs must be in the same
-    block and pass the undirected size gate. Output: the id columns with
-    suffixes ``_a`` and ``_b``, ``n_a, n_b, shared, union_size, score``.
-    ``cut=(0, 1)`` keeps every pair sharing at least one onset, or ``least``.
-
-    ``carry`` names columns that depend on the unit only and are kept along;
-    with ``touching`` (a boolean among them) only pairs in which at least one
-    side has it set are produced.
-    """
-    keys = list(dict.fromkeys(list(unit) + list(block)))
-    ids = list(dict.fromkeys(keys + list(carry)))
+def _meeting(signatures: DataFrame, keys: Sequence[str], block: Sequence[str], cut: tuple[int, int],
+             gate: tuple[int, int], carry: Sequence[str], touching: str | None, least: int) -> DataFrame:
+    """Pairs of signatures above the cut, each once, in either order: ``keys`` with
+    ``_a`` and ``_b``, ``n_a, n_b, shared``."""
+    ids = list(dict.fromkeys([*keys, *carry]))
     tokens = signatures.select(*ids, F.explode("onsets").alias("bucket"))
     freq = tokens.groupBy("bucket").agg(F.count("*").alias("freq"))
     ranked = (tokens.join(freq, "bucket")
@@ -165,7 +151,60 @@ def prefix_join(signatures: DataFrame, unit: Sequence[str], order: Column,
     joined = a.join(b, [a[f"{c}_a"] == b[f"{c}_b"] for c in block] + [
         a["_first_a"] == b["_first_b"], a["_second_a"] == b["_second_b"], once,
         gate_holds(a["n_a"], b["n_b"], gate), *first])
-    pairs = _by_order(joined.withColumn("shared", _shared()), keys, order, [*keys, "n"], ["shared"])
+    return joined.select(*[f"{c}_{side}" for side in "ab" for c in [*keys, "n"]], _shared().alias("shared"))
+
+
+def _meeting_by_class(signatures: DataFrame, keys: Sequence[str], order: Column, block: Sequence[str],
+                      cut: tuple[int, int], gate: tuple[int, int], carry: Sequence[str],
+                      touching: str | None, least: int) -> DataFrame:
+    """As ``_meeting``, with A the unit of the larger ``order``.
+
+    Units with equal onsets form a class, such as the ports of a card that fails as a
+    whole. One unit of each class is compared; its result holds for all of them, so a
+    pair of units costs a row and not a comparison at every lookup that they share.
+    """
+    marks = [] if touching is None else [touching]
+    alike = Window.partitionBy(*dict.fromkeys([*block, *marks]), "onsets")
+    units = (signatures.select(*dict.fromkeys([*keys, *carry]), F.array_sort("onsets").alias("onsets"), order.alias("_order"))
+             .withColumn("_class", F.min(F.struct(*keys)).over(alike)))
+    met = _meeting(units.where(F.struct(*keys) == F.col("_class")), keys, block, cut, gate, carry, touching, least)
+    between = met.select(*[F.struct(*[F.col(f"{c}_{side}").alias(c) for c in keys]).alias(f"_class_{side}") for side in "ab"],
+                         "n_a", "n_b", "shared")
+    n = F.size("onsets").cast("long")
+    within = (units.where(F.lit(True) if touching is None else F.col(touching)).where((n >= least) & F.lit(cut[0] < cut[1]))
+              .groupBy("_class").agg(F.count("*").alias("units"), F.max(n).alias("n")).where("units > 1")
+              .select("_class", "_class", "n", "n", "n").toDF(*between.columns))
+    pairs = between.unionByName(within)
+    for side in "ab":
+        pairs = pairs.join(units.select(*[F.col(c).alias(f"{c}_{side}") for c in [*keys, "_order", "_class"]]), f"_class_{side}")
+    right = F.col("_order_a") > F.col("_order_b")
+    return pairs.where((F.col("_class_a") != F.col("_class_b")) | right).select("shared", *[
+        F.when(right, F.col(f"{c}_{x}")).otherwise(F.col(f"{c}_{y}")).alias(f"{c}_{x}")
+        for c in [*keys, "n"] for x, y in (("a", "b"), ("b", "a"))])
+
+
+def prefix_join(signatures: DataFrame, unit: Sequence[str], order: Column,
+                block: Sequence[str] = (), cut: tuple[int, int] = SCORE_CUT,
+                gate: tuple[int, int] = GATE, carry: Sequence[str] = (),
+                touching: str | None = None, least: int = 1) -> DataFrame:
+    """Unordered pairs (A, B) of distinct units with Jaccard above ``cut``.
+
+    ``signatures`` has the ``unit`` and ``block`` columns and ``onsets``.
+    ``order`` is a sortable expression over the unit columns that is unique
+    per unit; A is the unit with the larger order. Pairs must be in the same
+    block and pass the undirected size gate. Output: the id columns with
+    suffixes ``_a`` and ``_b``, ``n_a, n_b, shared, union_size, score``.
+    ``cut=(0, 1)`` keeps every pair sharing at least one onset, or ``least``.
+
+    ``carry`` names columns that depend on the unit only and are kept along;
+    with ``touching`` (a boolean among them) only pairs in which at least one
+    side has it set are produced.
+    """
+    keys = list(dict.fromkeys(list(unit) + list(block)))
+    if cut[0] == 0 and least == 1:  # hardly any pair is left out, so classes would save nothing
+        pairs = _by_order(_meeting(signatures, keys, block, cut, gate, carry, touching, least), keys, order, [*keys, "n"], ["shared"])
+    else:
+        pairs = _meeting_by_class(signatures, keys, order, block, cut, gate, carry, touching, least)
     return _scored(pairs, None).select(*[f"{c}_a" for c in keys], *[f"{c}_b" for c in unit if c not in block],
                                        "n_a", "n_b", "shared", "union_size", "score")
 
