@@ -120,6 +120,17 @@ def test_size_band_candidates_are_the_directed_gate(spark, sf_small):
     assert got == expected
 
 
+def test_pairs_without_a_common_mark_are_not_compared(spark):
+    # 1024 buckets apart, onsets set the same bit; the last element shares none with the others.
+    onsets = {"1": range(0, 22, 2), "2": range(1024, 1046, 2), "3": range(20, 42, 2), "4": range(101, 123, 2)}
+    signatures = spark.createDataFrame([(k, "706", list(v), 11) for k, v in onsets.items()],
+                                       "int_id string, object_class string, onsets array<long>, n_onsets long")
+    pairs = correlation.size_band_candidates(signatures)
+    assert "_marks_0" in pairs._jdf.queryExecution().executedPlan().toString()
+    got = {(r.int_id_a, r.int_id_b): r.shared for r in pairs.collect()}
+    assert got == {(a, b): len(set(onsets[a]) & set(onsets[b])) for a in onsets for b in onsets if a != b}
+
+
 def test_windowed_pairs_restart_onsets_at_the_border(spark):
     from tests.helpers import alarm_rows, element_rows
     # Runs crossing bucket 2160 restart there: 2159 and 2160 are both onsets.
