@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from burstmatch.operators import similarity
+from burstmatch.operators import reports, similarity
 from burstmatch.operators.signatures import ELEMENT
+from burstmatch.plans import correlation
+from burstmatch.plans import queries as q
 from burstmatch.plans.correlation import element_order
+from tests.helpers import multiset
 
 SIGNATURES = "int_id string, object_class string, onsets array<bigint>, touched boolean"
 
@@ -25,3 +28,32 @@ def test_equal_signatures_are_compared_once(spark, monkeypatch, touching):
     assert len(got) == len(expected)
     assert {(r.int_id_a, r.int_id_b): r.shared for r in got} == expected
     assert all((r.n_a, r.n_b) == tuple(20 if int(i) < 30 else 18 for i in (r.int_id_a, r.int_id_b)) for r in got)
+
+
+@pytest.fixture(scope="module")
+def alike(spark):
+    """Signatures of 60 elements, most of them in classes of equal onsets. The keys of
+    two elements read the same, with different partners or with each other's."""
+    base = [list(range(40 * i, 40 * i + 40, 2)) for i in range(4)]
+    kinds = [base[0], base[0][:15] + [900, 902, 904], base[0][5:] + [910, 912], base[1], base[1][:14] + [920, 922], base[2], base[3]]
+    units = [(str(i), "706", kinds[i * i % 6]) for i in range(56)]
+    units += [("7_1", "2", kinds[0]), ("7", "1_2", kinds[3]), ("8_1", "2", kinds[1]), ("8", "1_2", kinds[1]), ("99", "706", kinds[6])]
+    return spark.createDataFrame(units, "int_id string, object_class string, onsets array<bigint>").cache()
+
+
+@pytest.mark.parametrize("by_pair, by_class", [
+    (reports.distinct_scores, reports.leading_scores),
+])
+def test_classes_tell_what_their_pairs_tell(alike, by_pair, by_class):
+    expected = by_pair(correlation.pairs_of_signatures(alike))
+    got = by_class(correlation.correlated_classes(alike))
+    assert got.columns == expected.columns
+    assert multiset(got.collect()) == multiset(expected.collect()) != []
+
+
+@pytest.mark.parametrize("job", [
+    q.distinct_scores,
+])
+def test_jobs_do_without_a_row_for_each_pair(spark, sf_small, monkeypatch, job):
+    monkeypatch.delattr(similarity, "_meeting_by_class")
+    assert job(spark, sf_small)
