@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from burstmatch.operators.similarity import LinkedClasses
 from burstmatch.session import ensure_checkpoint_dir
 
 
@@ -25,6 +26,31 @@ def partner_counts(pairs: DataFrame) -> DataFrame:
         F.sum("first").cast("long").alias("as_first"))
 
 
+def class_partner_counts(classes: LinkedClasses) -> DataFrame:
+    """As ``partner_counts``, from linked classes.
+
+    The elements of a class have the same partners, each other included, so these are
+    counted once a class; how many of them an element leads is a running count in
+    their order. Elements whose keys read the same are one node, counted on its own.
+    """
+    units = classes.units.withColumn("_own", F.count("*").over(Window.partitionBy("element_key")) > 1)
+    partners = classes.neighbours().join(
+        classes.units.select(F.col("_class").alias("_other"), F.col("element_key").alias("partner"), "_order"), "_other")
+    alone = units.where("_own").select("_class", F.col("element_key").alias("_node"), F.col("_order").alias("_self"))
+    measures = [F.count_distinct("partner").alias("partners"), F.max("score").alias("max_score")]
+    by_class = partners.groupBy("_class").agg(*measures, F.max(F.col("_class") == F.col("_other")).cast("long").alias("_within"))
+    by_node = partners.join(alone, "_class").where(F.col("_order") != F.col("_self")).groupBy("_node").agg(*measures)
+    before = Window.partitionBy("_class").orderBy("_order", "_partner").rowsBetween(Window.unboundedPreceding, -1)
+    led = (units.select("_class", "_order", "element_key", "_own", F.lit(0).alias("_partner"))
+           .unionByName(partners.select("_class", "_order", F.lit(1).alias("_partner")), allowMissingColumns=True)
+           .withColumn("as_first", F.coalesce(F.sum("_partner").over(before), F.lit(0))).where("_partner = 0"))
+    single = led.where(~F.col("_own")).join(by_class, "_class").select(
+        "element_key", (F.col("partners") - F.col("_within")).alias("partners"), "max_score", "as_first")
+    several = led.where("_own").groupBy("element_key").agg(F.sum("as_first").alias("as_first")).join(
+        by_node.withColumnRenamed("_node", "element_key"), "element_key")
+    return single.unionByName(several)
+
+
 def connected_components(edges: DataFrame, src: str = "key_a", dst: str = "key_b",
                          checkpoint: bool = True) -> DataFrame:
     """``node, component``: the smallest node of each connected component.

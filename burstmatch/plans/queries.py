@@ -138,7 +138,7 @@ FROM sides GROUP BY element_key"""
 
 def partner_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct partners, best score and leading count of each paired element."""
-    return graph.partner_counts(correlated_pairs(spark, folder))
+    return graph.class_partner_counts(_correlated_classes(spark, folder))
 
 
 CORRELATION_CLUSTERS_SQL = f"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from burstmatch.operators import reports, similarity
+from burstmatch.operators import graph, reports, similarity
 from burstmatch.operators.signatures import ELEMENT
 from burstmatch.plans import correlation
 from burstmatch.plans import queries as q
@@ -43,6 +43,7 @@ def alike(spark):
 
 @pytest.mark.parametrize("by_pair, by_class", [
     (reports.distinct_scores, reports.leading_scores),
+    (graph.partner_counts, graph.class_partner_counts),
 ])
 def test_classes_tell_what_their_pairs_tell(alike, by_pair, by_class):
     expected = by_pair(correlation.pairs_of_signatures(alike))
@@ -51,8 +52,17 @@ def test_classes_tell_what_their_pairs_tell(alike, by_pair, by_class):
     assert multiset(got.collect()) == multiset(expected.collect()) != []
 
 
+def test_many_equal_elements_make_no_row_for_each_pair(spark):
+    units = spark.range(20_000).selectExpr("CAST(id AS string) AS int_id", "'706' AS object_class",
+                                           "sequence(0L, 38L, 2L) AS onsets")
+    counts = graph.class_partner_counts(correlation.correlated_classes(units))
+    assert counts.selectExpr("count(*)", "min(partners)", "max(partners)", "sum(as_first)").first()[:] == \
+        (20_000, 19_999, 19_999, 20_000 * 19_999 // 2)
+
+
 @pytest.mark.parametrize("job", [
     q.distinct_scores,
+    q.partner_counts,
 ])
 def test_jobs_do_without_a_row_for_each_pair(spark, sf_small, monkeypatch, job):
     monkeypatch.delattr(similarity, "_meeting_by_class")
