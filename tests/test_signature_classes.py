@@ -44,6 +44,7 @@ def alike(spark):
 @pytest.mark.parametrize("by_pair, by_class", [
     (reports.distinct_scores, reports.leading_scores),
     (graph.partner_counts, graph.class_partner_counts),
+    (graph.correlation_clusters, lambda classes: graph.correlation_clusters(graph.linking_pairs(classes))),
 ])
 def test_classes_tell_what_their_pairs_tell(alike, by_pair, by_class):
     expected = by_pair(correlation.pairs_of_signatures(alike))
@@ -63,6 +64,7 @@ def test_many_equal_elements_make_no_row_for_each_pair(spark):
 @pytest.mark.parametrize("job", [
     q.distinct_scores,
     q.partner_counts,
+    q.correlation_clusters,
 ])
 def test_jobs_do_without_a_row_for_each_pair(spark, sf_small, monkeypatch, job):
     monkeypatch.delattr(similarity, "_meeting_by_class")
