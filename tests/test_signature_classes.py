@@ -6,7 +6,7 @@ import pytest
 
 from burstmatch.operators import graph, reports, similarity
 from burstmatch.operators.signatures import ELEMENT
-from burstmatch.plans import correlation
+from burstmatch.plans import correlation, triage
 from burstmatch.plans import queries as q
 from burstmatch.plans.correlation import element_order
 from tests.helpers import multiset
@@ -65,6 +65,7 @@ def test_many_equal_elements_make_no_row_for_each_pair(spark):
     q.distinct_scores,
     q.partner_counts,
     q.correlation_clusters,
+    triage.cluster_incidents,
 ])
 def test_jobs_do_without_a_row_for_each_pair(spark, sf_small, monkeypatch, job):
     monkeypatch.delattr(similarity, "_meeting_by_class")
