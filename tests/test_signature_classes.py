@@ -66,6 +66,7 @@ def test_many_equal_elements_make_no_row_for_each_pair(spark):
     q.partner_counts,
     q.correlation_clusters,
     triage.cluster_incidents,
+    q.correlation_report_flat,
 ])
 def test_jobs_do_without_a_row_for_each_pair(spark, sf_small, monkeypatch, job):
     monkeypatch.delattr(similarity, "_meeting_by_class")
