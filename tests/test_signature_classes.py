@@ -9,6 +9,9 @@ from burstmatch.operators.signatures import ELEMENT
 from burstmatch.plans import correlation, triage
 from burstmatch.plans import queries as q
 from burstmatch.plans.correlation import element_order
+from burstmatch.plans.reports import write_correlation_report
+from burstmatch.session import job_folder
+from burstmatch.sources import read_alarms
 from tests.helpers import multiset
 
 SIGNATURES = "int_id string, object_class string, onsets array<bigint>, touched boolean"
@@ -53,6 +56,10 @@ def test_classes_tell_what_their_pairs_tell(alike, by_pair, by_class):
     assert multiset(got.collect()) == multiset(expected.collect()) != []
 
 
+def test_pairs_are_counted_by_class(alike):
+    assert graph.count_pairs(correlation.correlated_classes(alike)) == correlation.pairs_of_signatures(alike).count() > 0
+
+
 def test_many_equal_elements_make_no_row_for_each_pair(spark):
     units = spark.range(20_000).selectExpr("CAST(id AS string) AS int_id", "'706' AS object_class",
                                            "sequence(0L, 38L, 2L) AS onsets")
@@ -67,6 +74,7 @@ def test_many_equal_elements_make_no_row_for_each_pair(spark):
     q.correlation_clusters,
     triage.cluster_incidents,
     q.correlation_report_flat,
+    lambda spark, folder: write_correlation_report(read_alarms(spark, folder), job_folder(spark, "report")),
 ])
 def test_jobs_do_without_a_row_for_each_pair(spark, sf_small, monkeypatch, job):
     monkeypatch.delattr(similarity, "_meeting_by_class")
